@@ -55,11 +55,11 @@ def utc_date(ts: str | Column) -> Column:
 
 
 def utc_text(ts: str | Column, session_time_zone: str) -> Column:
-    """UTC text 'yyyy-MM-dd HH:mm:ss', with a fraction only when it is non-zero."""
+    """UTC text 'yyyy-MM-dd HH:mm:ss', followed by six fraction digits only when the fraction is non-zero."""
     shifted = F.from_utc_timestamp(F.to_utc_timestamp(col_of(ts), session_time_zone), "UTC")
     base = F.date_format(shifted, "yyyy-MM-dd HH:mm:ss")
-    fraction = F.regexp_replace(F.date_format(shifted, "SSSSSS"), "0+$", "")
-    return F.when(fraction == "", base).otherwise(F.concat(base, F.lit("."), fraction))
+    fraction = F.date_format(shifted, "SSSSSS")
+    return F.when(fraction == "000000", base).otherwise(F.concat(base, F.lit("."), fraction))
 
 
 def floor_mean(c: str | Column) -> Column:

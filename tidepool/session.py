@@ -23,6 +23,7 @@ def build_session(app_name: str = "tidepool", master: str | None = None, **conf:
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
     }
     for key, value in defaults.items():
         builder = builder.config(key, value)

@@ -242,3 +242,17 @@ def chunk_distinct(text: str | Column, k: int) -> Column:
 def json_long_field(text: str | Column, field: str) -> Column:
     """Integer field of a JSON object held as text; null when absent or not an integer."""
     return F.from_json(col_of(text), f"`{field}` BIGINT", {"mode": "PERMISSIVE"})[field]
+
+
+def safe_floor_divide(dividend_text: str | Column, divisor_text: str | Column) -> tuple[Column, Column]:
+    """Floor quotient and per-row error code of two integer texts.
+
+    The error is 'parse_error' when either text is not an integer (see
+    :func:`parse_script_integer`), else 'zero_divisor' for a zero divisor, else
+    null; the quotient is null on error. Rows never fail the job.
+    """
+    a = parse_script_integer(dividend_text)
+    b = parse_script_integer(divisor_text)
+    error = F.when(a.isNull() | b.isNull(), F.lit("parse_error")).when(b == 0, F.lit("zero_divisor"))
+    quotient = F.when(error.isNull(), floor_divide(a, b))
+    return quotient, error

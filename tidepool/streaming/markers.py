@@ -1,52 +1,79 @@
 """Marker-driven exports: each new marker file in a folder runs one export.
 
-The folder is read as a ``binaryFile`` stream filtered to the marker pattern,
-one file per micro-batch; processed files are remembered in the checkpoint, so
-after a restart no marker fires twice. Only paths are read, never contents, so
-an empty marker fires like any other.
+A checkpointed ``binaryFile`` stream over ``<folder>/<glob>`` (top level only)
+drives the triggers and remembers which files it has seen. Zero-byte markers
+produce no rows, so each micro-batch names its markers from the folder's file
+index instead: every listed marker that no earlier batch recorded in the runs
+table is exported once and recorded. A replayed batch ignores its own earlier
+records and rewrites its own partition, so no marker is exported twice and
+none is lost across restarts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from urllib.parse import unquote, urlsplit
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidepool.streaming.publish import append_by_batch, trigger_options
+from tidepool.streaming.publish import BATCH_COLUMN, append_by_batch, trigger_options
 
 MARKER_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
+def marker_name(uri: str) -> str:
+    """Base name of a file URI as listed by the file index."""
+    return unquote(urlsplit(uri).path).rsplit("/", 1)[-1]
+
+
 def marker_stream(spark: SparkSession, folder: str, glob: str = "*.trigger") -> DataFrame:
     """New files directly in ``folder`` whose names match ``glob`` (case-sensitive, no recursion)."""
     return (
         spark.readStream.format("binaryFile").schema(MARKER_SCHEMA)
-        .option("pathGlobFilter", glob).option("recursiveFileLookup", False)
         .option("maxFilesPerTrigger", 1)
-        .load(folder)
-        .select(F.regexp_extract("path", r"([^/]*)$", 1).alias("marker"), "modificationTime")
+        .load(f"{folder.rstrip('/')}/{glob}")
+        .select("path")
     )
 
 
+def listed_markers(spark: SparkSession, folder: str, glob: str = "*.trigger") -> list[str]:
+    """Names of the marker files now in the folder, empty files included (file metadata only)."""
+    try:
+        files = spark.read.format("binaryFile").load(f"{folder.rstrip('/')}/{glob}").inputFiles()
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return []
+    return sorted(marker_name(f) for f in files)
+
+
+def recorded_markers(spark: SparkSession, runs_table: str, before_batch: int) -> set[str]:
+    if not spark.catalog.tableExists(runs_table):
+        return set()
+    rows = spark.table(runs_table).where(F.col(BATCH_COLUMN) < before_batch).select("marker").collect()
+    return {r["marker"] for r in rows}
+
+
 def start_export_on_marker(spark: SparkSession, folder: str, export: Callable[[], int], runs_table: str,
                            checkpoint: str, glob: str = "*.trigger", trigger: str = "5 seconds") -> StreamingQuery:
     """Run ``export()`` once per new marker and record (marker, rows_exported) in ``runs_table``.
 
-    ``export`` returns the number of rows it wrote. Each micro-batch carries one
-    marker; the export runs once per marker in the batch, never once per row of
-    the exported data.
+    ``export`` returns the number of rows it wrote. The export runs once per
+    marker, never once per row of the exported data.
     """
-
-    def run_exports(batch: DataFrame) -> DataFrame:
-        markers = [r["marker"] for r in batch.select("marker").collect()]
-        results = [(m, int(export())) for m in markers]
-        return batch.sparkSession.createDataFrame(results, "marker string, rows_exported bigint")
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        done = recorded_markers(spark, runs_table, batch_id)
+        fresh = [m for m in listed_markers(spark, folder, glob) if m not in done]
+        results = [(m, int(export())) for m in fresh]
+        runs = spark.createDataFrame(results, "marker string, rows_exported bigint")
+        append_by_batch(runs_table)(runs, batch_id)
 
     return (
         marker_stream(spark, folder, glob).writeStream
-        .foreachBatch(append_by_batch(runs_table, run_exports))
+        .foreachBatch(on_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger_options(trigger))
         .start()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidepool.functions.columns import age_label, json_long_field, row_fingerprint
 from tidepool.operators import text
 from tidepool.operators.sequences import apply_removals as removals
-from tidepool.session import read_table
+from tidepool.session import read_table, spread
 
 CUSTOMER_COLUMNS = ["CustomerID", "FirstName", "LastName", "Email", "Phone", "City", "Country", "Age"]
 
@@ -35,7 +35,7 @@ def customer_row_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def term_first_seen_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact word counts over all documents with each word's first (document, position)."""
-    return text.term_first_seen_counts(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return text.term_first_seen_counts(spread(read_table(spark, tables_dir, "documents").select("doc_id", "text")))
 
 
 TERM_FIRST_SEEN_COUNTS_SQL = r"""
@@ -51,7 +51,7 @@ FROM w GROUP BY word
 
 def wrap_documents(spark: SparkSession, tables_dir: str, width: int = 80) -> DataFrame:
     """Each document wrapped greedily at word boundaries into lines of at most 80 characters."""
-    return text.wrap_documents(read_table(spark, tables_dir, "documents").select("doc_id", "text"), width=width)
+    return text.wrap_documents(spread(read_table(spark, tables_dir, "documents").select("doc_id", "text")), width=width)
 
 
 def apply_removals(spark: SparkSession, tables_dir: str) -> DataFrame:

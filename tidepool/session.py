@@ -76,3 +76,17 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one Parquet table from a folder of tables."""
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin a DataFrame over the cluster when its scan yields too few partitions.
+
+    A small table stored as one file and one row group scans in a single task,
+    which leaves per-row work (text splitting, regexes) on one core. Large
+    inputs already arrive in many splits and are returned unchanged, so this
+    adds no shuffle at scale.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

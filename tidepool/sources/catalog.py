@@ -23,8 +23,8 @@ def list_tables(spark: SparkSession, database: str) -> list[str]:
     return sorted(t.name for t in spark.catalog.listTables(database) if not t.isTemporary)
 
 
-def row_checksum(df: DataFrame) -> DataFrame:
-    """One row: count and two order-independent 64-bit hash sums of the rows.
+def checksum_columns(df: DataFrame) -> list[Column]:
+    """Aggregates for a row checksum: count and two order-independent 64-bit hash sums.
 
     Each column contributes a null flag and its value, so nulls compare as
     equal and values cannot shift between columns unnoticed. The sums combine
@@ -35,7 +35,12 @@ def row_checksum(df: DataFrame) -> DataFrame:
         parts += [F.col(f"`{c}`").isNull(), F.col(f"`{c}`")]
     h1 = F.xxhash64(*parts).cast("decimal(38,0)")
     h2 = F.xxhash64(F.lit("second"), *parts).cast("decimal(38,0)")
-    return df.agg(F.count(F.lit(1)).alias("rows"), F.sum(h1).alias("h1"), F.sum(h2).alias("h2"))
+    return [F.count(F.lit(1)).alias("rows"), F.sum(h1).alias("h1"), F.sum(h2).alias("h2")]
+
+
+def row_checksum(df: DataFrame) -> DataFrame:
+    """One row: the checksum aggregates of :func:`checksum_columns`."""
+    return df.agg(*checksum_columns(df))
 
 
 def same_multiset(a: DataFrame, b: DataFrame) -> bool:
@@ -47,17 +52,21 @@ def same_multiset(a: DataFrame, b: DataFrame) -> bool:
 def copy_all_tables(spark: SparkSession, source_db: str, target_db: str) -> DataFrame:
     """Replace every table of the source database with a full copy in the target database.
 
-    The job discovers the tables itself. Keys and indexes are not copied. Returns
-    one row per table: source and copied row counts and whether the contents match.
+    The job discovers the tables itself. Keys and indexes are not copied. The
+    source checksum is observed while the copy is written, so the source is
+    read once; the copy is then checksummed from what was written. Returns one
+    row per table: source and copied row counts and whether the contents match.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{target_db}`")
     report = []
     for name in list_tables(spark, source_db):
         src = spark.table(qualified(source_db, name))
-        src.write.mode("overwrite").format("parquet").saveAsTable(qualified(target_db, name))
-        dst = spark.table(qualified(target_db, name))
-        a, b = row_checksum(src).first(), row_checksum(dst).first()
-        same = a["rows"] == b["rows"] and a["h1"] == b["h1"] and a["h2"] == b["h2"]
+        seen = Observation(f"copied_{name}")
+        src.observe(seen, *checksum_columns(src)).write.mode("overwrite").format("parquet") \
+            .saveAsTable(qualified(target_db, name))
+        a = seen.get
+        b = row_checksum(spark.table(qualified(target_db, name))).first()
+        same = a["rows"] == b["rows"] and (a["h1"] or 0) == (b["h1"] or 0) and (a["h2"] or 0) == (b["h2"] or 0)
         report.append((name, int(a["rows"]), int(b["rows"]), bool(same)))
     return spark.createDataFrame(report, "table_name string, source_rows bigint, copied_rows bigint, same_content boolean")
 

@@ -277,6 +277,8 @@ def exact_median(df: DataFrame, column: str, name: str = "median", places: int =
     the middle ranks; equal-width histograms over the bracket narrow it until at
     most ``slice_rows`` values remain; those are ranked exactly. Every step is a
     distributed aggregate and the driver only sees bracket bounds and counts.
+    A bracket that stops shrinking holds only the few distinct values between
+    the two middle ranks, and the exact step groups by distinct value.
     """
     x = F.col(column)
     values = df.select(column).where(x.isNotNull())
@@ -295,6 +297,7 @@ def exact_median(df: DataFrame, column: str, name: str = "median", places: int =
     else:
         below, inside = 0, n
     while inside > slice_rows:
+        previous = inside
         window = values.where((x >= F.lit(lo)) & (x <= F.lit(hi)))
         stats = window.agg(F.min(column), F.max(column)).first()
         if stats[0] == stats[1]:
@@ -316,6 +319,8 @@ def exact_median(df: DataFrame, column: str, name: str = "median", places: int =
             seen += row["n"]
         lo, hi, below = first["lo"], last["hi"], new_below
         inside = sum(r["n"] for r in hist if first["b"] <= r["b"] <= last["b"])
+        if inside >= previous:
+            break
     picked = _rank_values(values, column, [k1, k2], below, lo, hi)
     mid = (F.col("r0").cast("double") + F.col("r1").cast("double")) / 2
     return picked.select(F.round(mid, places).alias(name))

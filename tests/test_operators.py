@@ -193,3 +193,14 @@ def test_term_counts_and_wrap_rows(spark):
     assert got == {"b": (3, 1, 2), "a": (1, 2, 2), "x": (1, 1, 1)}
     lines = [tuple(r) for r in text.wrap_documents(docs, width=3).orderBy("doc_id", "line_no").collect()]
     assert lines == [(1, 1, "x b"), (2, 1, "b a"), (2, 2, "b")]
+
+
+def test_dedup_keep_first_and_row_helpers(spark):
+    df = spark.createDataFrame([(1, 3, "c"), (1, 1, "a"), (2, 5, "z"), (1, 1, "b")], "k int, o int, v string")
+    assert sorted(tuple(r) for r in seq.dedup_keep_first(df, ["k"], ["o"]).collect()) == [(1, 1, "a"), (2, 5, "z")]
+    nums = spark.createDataFrame([(7, 2), (None, 1)], "a long, b long")
+    assert [tuple(r) for r in rel.with_arithmetic(nums, "a", "b").collect()] == [(7, 2, 9, 5, 14), (None, 1, None, None, None)]
+    ages = spark.createDataFrame([(3,), (4,)], "Age int")
+    assert [r["label"] for r in rel.classify_by_rules(ages, "Age").collect()] == ["Weird", "Not Weird"]
+    days = spark.createDataFrame([(dt.date(2024, 1, 27),)], "d date")
+    assert tuple(rel.with_calendar_flags(days, "d").first())[1:] == (True, True, True)

@@ -324,3 +324,36 @@ def exact_median(df: DataFrame, column: str, name: str = "median", places: int =
     picked = _rank_values(values, column, [k1, k2], below, lo, hi)
     mid = (F.col("r0").cast("double") + F.col("r1").cast("double")) / 2
     return picked.select(F.round(mid, places).alias(name))
+
+
+# ---------------------------------------------------------------- row-wise columns
+
+
+def classify_by_rules(df: DataFrame, column: str, name: str = "label", rules=None) -> DataFrame:
+    """Add a label column from a rule expression (default: the parity-and-range age rules).
+
+    ``rules`` is a function from the input column to a label column; values that
+    no rule matches get null.
+    """
+    from tidepool.functions.columns import age_label
+
+    rule = rules or age_label
+    return df.withColumn(name, rule(F.col(column)))
+
+
+def with_arithmetic(df: DataFrame, a: str, b: str) -> DataFrame:
+    """Add exact 64-bit a_plus_b, a_minus_b and a_times_b columns; the job fails on overflow."""
+    from tidepool.functions.columns import checked_arithmetic
+
+    ops = checked_arithmetic(a, b)
+    return df.withColumns({"a_plus_b": ops["plus"], "a_minus_b": ops["minus"], "a_times_b": ops["times"]})
+
+
+def with_calendar_flags(df: DataFrame, date: str) -> DataFrame:
+    """Add leap-year, Saturday and last-Saturday-of-month flags for a date column."""
+    from tidepool.functions.columns import is_last_saturday, is_leap_year, is_saturday
+
+    d = F.col(date)
+    return df.withColumns({
+        "is_leap_year": is_leap_year(d), "is_saturday": is_saturday(d), "is_last_saturday": is_last_saturday(d),
+    })

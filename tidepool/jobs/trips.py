@@ -142,3 +142,40 @@ SELECT VendorID, CAST(n AS BIGINT) AS n, CAST(m AS BIGINT) AS m,
        END AS hit_probability
 FROM g
 """
+
+
+def trip_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many trips break each data-quality rule, and how many repeat an earlier row exactly."""
+    return ops.quality_report(_trips(spark, tables_dir))
+
+
+TRIP_QUALITY_REPORT_SQL = """
+WITH t AS (SELECT * FROM trips),
+n AS (SELECT count(*) AS rows FROM t),
+r AS (
+  SELECT 'missing_vendor' AS rule, count(*) FILTER (WHERE VendorID IS NULL) AS violations FROM t
+  UNION ALL SELECT 'missing_passenger_count', count(*) FILTER (WHERE passenger_count IS NULL) FROM t
+  UNION ALL SELECT 'zero_passengers', count(*) FILTER (WHERE passenger_count = 0) FROM t
+  UNION ALL SELECT 'non_positive_distance', count(*) FILTER (WHERE trip_distance <= 0) FROM t
+  UNION ALL SELECT 'huge_distance', count(*) FILTER (WHERE trip_distance > 200) FROM t
+  UNION ALL SELECT 'dropoff_before_pickup', count(*) FILTER (WHERE tpep_dropoff_datetime < tpep_pickup_datetime) FROM t
+  UNION ALL SELECT 'refund', count(*) FILTER (WHERE fare_amount < 0 AND total_amount < 0) FROM t
+  UNION ALL SELECT 'total_mismatch', count(*) FILTER (WHERE abs(total_amount - (fare_amount + extra + mta_tax + tip_amount
+      + tolls_amount + improvement_surcharge + congestion_surcharge)) > 0.01) FROM t
+  UNION ALL SELECT 'repeated_row', (SELECT count(*) FROM t) - (SELECT count(*) FROM (SELECT DISTINCT * FROM t)))
+SELECT rule, CAST(violations AS BIGINT) AS violations, CAST(rows AS BIGINT) AS rows,
+       round(violations / rows, 6) AS share
+FROM r, n
+"""
+
+
+def trip_zone_hourly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips, passengers and mean distance per pickup zone and UTC hour of day."""
+    return ops.zone_hourly_profile(_trips(spark, tables_dir))
+
+
+TRIP_ZONE_HOURLY_PROFILE_SQL = """
+SELECT PULocationID, CAST(hour(tpep_pickup_datetime) AS INTEGER) AS pickup_hour, count(*) AS trips,
+       CAST(sum(passenger_count) AS BIGINT) AS passengers, avg(trip_distance) AS avg_distance
+FROM trips GROUP BY 1, 2
+"""

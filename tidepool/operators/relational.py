@@ -282,13 +282,15 @@ def exact_median(df: DataFrame, column: str, name: str = "median", places: int =
     """
     x = F.col(column)
     values = df.select(column).where(x.isNotNull())
-    n, lo, hi = values.agg(F.count(F.lit(1)), F.min(column), F.max(column)).first()
+    eps = 3.0 / accuracy
+    plo, phi = max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)
+    n, lo, hi, bracket = values.agg(
+        F.count(F.lit(1)), F.min(column), F.max(column), F.percentile_approx(column, [plo, phi], accuracy)
+    ).first()
     if not n:
         return df.sparkSession.range(1).select(F.lit(None).cast("double").alias(name))
     k1, k2 = (n - 1) // 2 + 1, n // 2 + 1
-    eps = 3.0 / accuracy
-    plo, phi = max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)
-    qlo, qhi = values.agg(F.percentile_approx(column, [plo, phi], accuracy)).first()[0]
+    qlo, qhi = bracket
     below, inside = values.agg(
         F.count(F.when(x < F.lit(qlo), 1)), F.count(F.when((x >= F.lit(qlo)) & (x <= F.lit(qhi)), 1))
     ).first()

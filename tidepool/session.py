@@ -11,7 +11,10 @@ def build_session(app_name: str = "tidepool", master: str | None = None, **conf:
     """Return a session with settings the library relies on.
 
     Adaptive query execution re-plans joins and shuffle partition counts from
-    runtime statistics; UTC keeps date bucketing independent of the machine's zone.
+    runtime statistics and splits skewed join partitions; UTC keeps date
+    bucketing independent of the machine's zone; streaming state lives in
+    RocksDB on local disk rather than on the JVM heap. For very large inputs
+    also raise ``spark.sql.shuffle.partitions`` (AQE coalesces small ones).
     Extra settings are passed as keyword arguments with dots written as '__'.
     """
     builder = SparkSession.builder.appName(app_name)
@@ -24,6 +27,8 @@ def build_session(app_name: str = "tidepool", master: str | None = None, **conf:
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     for key, value in defaults.items():
         builder = builder.config(key, value)

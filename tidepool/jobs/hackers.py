@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidepool.operators.relational import best_score_leaderboard, full_score_entrants
 from tidepool.operators.sequences import run_lengths
-from tidepool.session import read_table
+from tidepool.session import read_table, spread
 
 
 def contest_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ ORDER BY full_score_challenges DESC, hacker_id
 
 def submission_run_lengths(spark: SparkSession, tables_dir: str, bucket_width: int = 1 << 16) -> DataFrame:
     """Per hacker, runs of consecutive submissions (by id) to the same challenge."""
-    subs = read_table(spark, tables_dir, "submissions")
+    subs = spread(read_table(spark, tables_dir, "submissions").select("hacker_id", "submission_id", "challenge_id"))
     runs = run_lengths(subs, "hacker_id", "submission_id", "challenge_id", bucket_width=bucket_width)
     return runs.select("hacker_id", "first_submission_id", "challenge_id", "run_length")
 

@@ -9,7 +9,7 @@ from tidepool.functions.columns import checked_arithmetic
 from tidepool.operators.relational import bbox_diagonal as diagonal_of
 from tidepool.operators.relational import cheapest_per_group as cheapest
 from tidepool.operators.sequences import fifo_allocate as allocate
-from tidepool.session import read_table
+from tidepool.session import read_table, spread
 
 
 def cheapest_per_group(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,9 +37,9 @@ ORDER BY l_linenumber DESC, p_size DESC
 
 def fifo_allocate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Serve line items as one-unit requests per part in ship order while the part's size lasts."""
-    items = read_table(spark, tables_dir, "lineitem").select(
+    items = spread(read_table(spark, tables_dir, "lineitem").select(
         "l_partkey", "l_shipdate", "l_orderkey", "l_linenumber", "l_extendedprice"
-    )
+    ))
     order = [F.col(c).asc_nulls_first() for c in ("l_shipdate", "l_orderkey", "l_linenumber", "l_extendedprice")]
     return allocate(items, read_table(spark, tables_dir, "part"), "l_partkey", order, "l_extendedprice",
                     "p_partkey", "p_size")

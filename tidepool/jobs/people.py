@@ -57,7 +57,7 @@ def wrap_documents(spark: SparkSession, tables_dir: str, width: int = 80) -> Dat
 def apply_removals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per user: first-seen set of k values from non-error events, minus error-event k values,
     minus the oldest remaining member, summed."""
-    events = read_table(spark, tables_dir, "events").select("user_id", "event_id", "ts", "event_type", "props")
+    events = spread(read_table(spark, tables_dir, "events").select("user_id", "event_id", "ts", "event_type", "props"))
     return removals(
         events, "user_id", ["event_id", "ts"],
         member=json_long_field("props", "k"),

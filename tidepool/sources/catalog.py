@@ -49,25 +49,39 @@ def same_multiset(a: DataFrame, b: DataFrame) -> bool:
     return x["rows"] == y["rows"] and (x["h1"] or 0) == (y["h1"] or 0) and (x["h2"] or 0) == (y["h2"] or 0)
 
 
-def copy_all_tables(spark: SparkSession, source_db: str, target_db: str) -> DataFrame:
+def copy_table(spark: SparkSession, source: str, target: str) -> tuple[int, int, bool]:
+    """Replace ``target`` with a full copy of ``source``; returns source rows, copied rows and whether they match.
+
+    The source checksum is observed while the copy is written, so the source is
+    read once; the copy is then checksummed from what was written.
+    """
+    src = spark.table(source)
+    seen = Observation(f"copied_{abs(hash((source, target))) % 10**9}")
+    src.observe(seen, *checksum_columns(src)).write.mode("overwrite").format("parquet").saveAsTable(target)
+    a = seen.get
+    b = row_checksum(spark.table(target)).first()
+    same = a["rows"] == b["rows"] and (a["h1"] or 0) == (b["h1"] or 0) and (a["h2"] or 0) == (b["h2"] or 0)
+    return int(a["rows"]), int(b["rows"]), bool(same)
+
+
+def copy_all_tables(spark: SparkSession, source_db: str, target_db: str, parallel: int = 4) -> DataFrame:
     """Replace every table of the source database with a full copy in the target database.
 
-    The job discovers the tables itself. Keys and indexes are not copied. The
-    source checksum is observed while the copy is written, so the source is
-    read once; the copy is then checksummed from what was written. Returns one
-    row per table: source and copied row counts and whether the contents match.
+    The job discovers the tables itself. Keys and indexes are not copied. Up
+    to ``parallel`` tables are copied at once (Spark runs jobs from separate
+    driver threads concurrently), which keeps a cluster busy when a catalog
+    holds many small tables. Returns one row per table: source and copied row
+    counts and whether the contents match.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{target_db}`")
-    report = []
-    for name in list_tables(spark, source_db):
-        src = spark.table(qualified(source_db, name))
-        seen = Observation(f"copied_{name}")
-        src.observe(seen, *checksum_columns(src)).write.mode("overwrite").format("parquet") \
-            .saveAsTable(qualified(target_db, name))
-        a = seen.get
-        b = row_checksum(spark.table(qualified(target_db, name))).first()
-        same = a["rows"] == b["rows"] and (a["h1"] or 0) == (b["h1"] or 0) and (a["h2"] or 0) == (b["h2"] or 0)
-        report.append((name, int(a["rows"]), int(b["rows"]), bool(same)))
+    names = list_tables(spark, source_db)
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        results = list(pool.map(
+            lambda t: copy_table(spark, qualified(source_db, t), qualified(target_db, t)), names
+        ))
+    report = [(name, *result) for name, result in zip(names, results)]
     return spark.createDataFrame(report, "table_name string, source_rows bigint, copied_rows bigint, same_content boolean")
 
 

@@ -45,10 +45,11 @@ def test_csv_stream_ingest_survives_restart(spark):
     root = fresh_dir()
     incoming, checkpoint, table = f"{root}/in", f"{root}/ck", name("ingest")
     write_trips(incoming, "part1.csv", [trip_line(1, "2031-03-01 10:00:00", 1, 5, 1, 10.0, 12.0)] * 2)
-    streams.ingest_to_table(streams.stream_csv(spark, incoming), table, checkpoint, "available_now").awaitTermination()
+    location = f"{root}/table"
+    streams.ingest_to_table(streams.stream_csv(spark, incoming), table, location, checkpoint, "available_now").awaitTermination()
     write_trips(incoming, "part2.csv", [trip_line(2, "2031-03-01 10:00:05", "x", 6, 2, 5.0, 6.0)])
-    streams.ingest_to_table(streams.stream_csv(spark, incoming), table, checkpoint, "available_now").awaitTermination()
-    streams.ingest_to_table(streams.stream_csv(spark, incoming), table, checkpoint, "available_now").awaitTermination()
+    streams.ingest_to_table(streams.stream_csv(spark, incoming), table, location, checkpoint, "available_now").awaitTermination()
+    streams.ingest_to_table(streams.stream_csv(spark, incoming), table, location, checkpoint, "available_now").awaitTermination()
     rows = published(spark, table).collect()
     assert len(rows) == 3
     assert sorted((r["VendorID"], r["passenger_count"]) for r in rows) == [(1, 1), (1, 1), (2, None)]
@@ -73,7 +74,8 @@ def test_payment_windows_emit_closed_windows_once(spark):
     incoming, table = f"{root}/in", name("pay")
     write_trips(incoming, "a.csv", [trip_line(1, "2031-03-01 12:00:30", 1, 5, 1, 1.0, 1.0),
                                     trip_line(1, "2031-03-01 12:30:00", 1, 5, 2, 1.0, 1.0)])
-    streams.start_payment_window_counts(streams.stream_csv(spark, incoming), table, f"{root}/ck", "available_now").awaitTermination()
+    streams.start_payment_window_counts(streams.stream_csv(spark, incoming), table, f"{root}/table", f"{root}/ck",
+                                        "available_now").awaitTermination()
     rows = sorted(tuple(r) for r in published(spark, table).collect())
     starts = [dt.datetime(2031, 3, 1, 11, 56) + dt.timedelta(minutes=i) for i in range(5)]
     assert rows == [(s, s + dt.timedelta(minutes=5), 1, 1) for s in starts]
@@ -81,13 +83,15 @@ def test_payment_windows_emit_closed_windows_once(spark):
 
 def test_pickup_ranking_orders_within_window(spark):
     root = fresh_dir()
-    incoming, table = f"{root}/in", name("rank")
+    incoming, table, view = f"{root}/in", name("totals"), name("rank")
     lines = [trip_line(1, "2031-03-01 12:00:01", 2, 5, 1, 1.0, 1.0), trip_line(1, "2031-03-01 12:00:02", 3, 6, 1, 1.0, 1.0),
              trip_line(1, "2031-03-01 12:00:03", 3, 4, 1, 1.0, 1.0), trip_line(1, "2031-03-01 12:10:00", 1, 4, 1, 1.0, 1.0)]
     write_trips(incoming, "a.csv", lines)
-    streams.start_pickup_window_ranking(streams.stream_csv(spark, incoming), table, f"{root}/ck", "available_now").awaitTermination()
+    streams.start_pickup_window_ranking(streams.stream_csv(spark, incoming), table, view, f"{root}/table", f"{root}/ck",
+                                        "available_now").awaitTermination()
+    spark.catalog.refreshTable(table)
     got = [(r["window_start"].second, r["PULocationID"], r["TotalPassengers"], r["rank"])
-           for r in published(spark, table).orderBy("window_start", "rank").collect()]
+           for r in spark.table(view).orderBy("window_start", "rank").collect()]
     assert got == [(55, 4, 3, 1), (55, 6, 3, 2), (55, 5, 2, 3), (0, 4, 3, 1), (0, 6, 3, 2), (0, 5, 2, 3)]
 
 

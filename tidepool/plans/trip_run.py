@@ -53,13 +53,16 @@ def run_trip_analytics(spark: SparkSession, csv_folder: str, work_folder: str, r
     stream = streams.stream_parquet(spark, f"{work_folder}/parquet")
     queries = [
         streams.start_vendor_fare_totals(stream, f"{prefix}_vendor_fare_totals", f"{work_folder}/ck_vendor", trigger),
-        streams.start_payment_window_counts(stream, f"{prefix}_payment_windows", f"{work_folder}/ck_payment", trigger),
-        streams.start_pickup_window_ranking(stream, f"{prefix}_pickup_ranking", f"{work_folder}/ck_pickup", trigger),
+        streams.start_payment_window_counts(stream, f"{prefix}_payment_windows", f"{work_folder}/payment_windows",
+                                            f"{work_folder}/ck_payment", trigger),
+        streams.start_pickup_window_ranking(stream, f"{prefix}_pickup_totals", f"{prefix}_pickup_ranking",
+                                            f"{work_folder}/pickup_totals", f"{work_folder}/ck_pickup", trigger),
     ]
     for q in queries:
         q.awaitTermination()
     names = [f"{prefix}_copy_rows"] + list(reports) + [
         f"{prefix}_vendor_fare_totals", f"{prefix}_payment_windows", f"{prefix}_pickup_ranking"
     ]
+    spark.catalog.refreshTable(f"{prefix}_pickup_totals")
     counts = [(names[0], n)] + [(t, published(spark, t).count()) for t in names[1:]]
     return spark.createDataFrame(counts, "table_name string, rows bigint")

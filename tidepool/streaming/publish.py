@@ -29,6 +29,18 @@ def trigger_options(trigger: str) -> dict:
     return {"processingTime": trigger}
 
 
+def file_sink_table(spark: SparkSession, stream: DataFrame, table: str, location: str, checkpoint: str,
+                    trigger: str, output_mode: str = "append"):
+    """Start ``stream`` into a Parquet file sink at ``location`` and expose it as catalog table ``table``."""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({_ddl(stream)}) USING parquet LOCATION '{location}'")
+    return (
+        stream.writeStream.format("parquet").outputMode(output_mode)
+        .option("path", location).option("checkpointLocation", checkpoint)
+        .trigger(**trigger_options(trigger))
+        .start()
+    )
+
+
 def append_by_batch(table: str, transform: Callable[[DataFrame], DataFrame] | None = None):
     """foreachBatch function that writes each batch into partition ``_batch = batch_id`` of ``table``."""
 
@@ -59,7 +71,12 @@ def replace_each_batch(table: str, transform: Callable[[DataFrame], DataFrame] |
 
 
 def published(spark: SparkSession, table: str) -> DataFrame:
-    """A published table's rows without the batch partition column."""
+    """A published table's current rows, without the batch partition column.
+
+    The table is refreshed first: a session caches a table's file listing, and
+    a stream keeps adding files after the table was first read.
+    """
+    spark.catalog.refreshTable(table)
     df = spark.table(table)
     return df.drop(BATCH_COLUMN) if BATCH_COLUMN in df.columns else df
 

@@ -47,6 +47,7 @@ def test_csv_stream_ingest_survives_restart(spark):
     write_trips(incoming, "part1.csv", [trip_line(1, "2031-03-01 10:00:00", 1, 5, 1, 10.0, 12.0)] * 2)
     location = f"{root}/table"
     streams.ingest_to_table(streams.stream_csv(spark, incoming), table, location, checkpoint, "available_now").awaitTermination()
+    # made up for the test: "x" is a deliberately unparsable passenger count
     write_trips(incoming, "part2.csv", [trip_line(2, "2031-03-01 10:00:05", "x", 6, 2, 5.0, 6.0)])
     streams.ingest_to_table(streams.stream_csv(spark, incoming), table, location, checkpoint, "available_now").awaitTermination()
     streams.ingest_to_table(streams.stream_csv(spark, incoming), table, location, checkpoint, "available_now").awaitTermination()

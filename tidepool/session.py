@@ -43,9 +43,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     Falls back to the warehouse folder, which managed tables already require to
     be shared storage.
     """
-    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    try:
+        context = spark.sparkContext
+        root = context.getConf().get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    except Exception:
+        root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
@@ -91,7 +93,10 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     inputs already arrive in many splits and are returned unchanged, so this
     adds no shuffle at scale.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() >= target:
+            return df
+    except Exception:
         return df
     return df.repartition(target)

@@ -33,6 +33,47 @@ def customer_row_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame
     return customers.select("CustomerID", row_fingerprint(CUSTOMER_COLUMNS).alias("fingerprint"))
 
 
+def customer_contact_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per customer: normalized email, whether it is well formed, how many customers share it,
+    and the phone's digits, extension and format mask.
+
+    Sharing counts come from an aggregation joined back on the normalized email
+    rather than a window, so an address shared by a large share of customers
+    is counted map-side and never gathered into one task.
+    """
+    customers = read_table(spark, tables_dir, "customers").select("CustomerID", "Email", "Phone")
+    email = F.lower(F.trim(F.col("Email")))
+    main = F.regexp_extract(F.col("Phone"), r"^([^xX]*)", 1)
+    tagged = customers.select(
+        "CustomerID",
+        email.alias("email_norm"),
+        email.rlike(r"^[^@\s]+@[^@\s]+\.[^@\s]+$").alias("email_valid"),
+        F.when(F.col("Phone").isNotNull(), F.regexp_replace(main, r"[^0-9]", "")).alias("phone_digits"),
+        F.when(F.col("Phone").isNotNull(), F.regexp_extract(F.col("Phone"), r"[xX]\s*([0-9]+)", 1)).alias("phone_extension"),
+        F.regexp_replace(F.col("Phone"), r"[0-9]", "9").alias("phone_format"),
+    )
+    shared = tagged.where(F.col("email_norm").isNotNull()).groupBy("email_norm").agg(
+        F.count(F.lit(1)).alias("customers_sharing_email")
+    )
+    return tagged.join(shared, "email_norm", "left").select(
+        "CustomerID", "email_norm", "email_valid", F.col("customers_sharing_email").cast("bigint"),
+        "phone_digits", "phone_extension", "phone_format",
+    )
+
+
+CUSTOMER_CONTACT_QUALITY_SQL = r"""
+WITH t AS (
+  SELECT CustomerID, lower(trim(Email)) AS email_norm, Phone FROM customers),
+s AS (SELECT email_norm, count(*) AS n FROM t WHERE email_norm IS NOT NULL GROUP BY email_norm)
+SELECT t.CustomerID, t.email_norm, regexp_full_match(t.email_norm, '[^@\s]+@[^@\s]+\.[^@\s]+') AS email_valid,
+       CAST(s.n AS BIGINT) AS customers_sharing_email,
+       regexp_replace(regexp_extract(t.Phone, '^([^xX]*)', 1), '[^0-9]', '', 'g') AS phone_digits,
+       regexp_extract(t.Phone, '[xX]\s*([0-9]+)', 1) AS phone_extension,
+       regexp_replace(t.Phone, '[0-9]', '9', 'g') AS phone_format
+FROM t LEFT JOIN s ON t.email_norm = s.email_norm
+"""
+
+
 def term_first_seen_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact word counts over all documents with each word's first (document, position)."""
     return text.term_first_seen_counts(spread(read_table(spark, tables_dir, "documents").select("doc_id", "text")))

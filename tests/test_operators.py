@@ -7,6 +7,7 @@ import math
 import random
 import statistics
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -204,3 +205,13 @@ def test_dedup_keep_first_and_row_helpers(spark):
     assert [r["label"] for r in rel.classify_by_rules(ages, "Age").collect()] == ["Weird", "Not Weird"]
     days = spark.createDataFrame([(dt.date(2024, 1, 27),)], "d date")
     assert tuple(rel.with_calendar_flags(days, "d").first())[1:] == (True, True, True)
+
+
+@settings(max_examples=15, deadline=None)
+@given(values=st.lists(st.one_of(st.integers(-5, 5).map(float), st.floats(-1e6, 1e6, allow_nan=False, width=32)),
+                       min_size=1, max_size=80),
+       slice_rows=st.integers(1, 5), buckets=st.integers(2, 6))
+def test_exact_median_matches_statistics_median(spark, values, slice_rows, buckets):
+    df = spark.createDataFrame([(float(v),) for v in values], "x double")
+    got = rel.exact_median(df, "x", slice_rows=slice_rows, buckets=buckets, accuracy=20).first()[0]
+    assert got == pytest.approx(statistics.median(values), rel=1e-9, abs=1.0001e-4)

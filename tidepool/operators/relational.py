@@ -273,12 +273,13 @@ def exact_median(df: DataFrame, column: str, name: str = "median", places: int =
                  slice_rows: int = 200_000, buckets: int = 4096, accuracy: int = 100_000) -> DataFrame:
     """One row: the exact median of the non-null values, rounded half away from zero.
 
-    No single task ever holds all values. An approximate quantile sketch brackets
-    the middle ranks; equal-width histograms over the bracket narrow it until at
-    most ``slice_rows`` values remain; those are ranked exactly. Every step is a
-    distributed aggregate and the driver only sees bracket bounds and counts.
-    A bracket that stops shrinking holds only the few distinct values between
-    the two middle ranks, and the exact step groups by distinct value.
+    No single task ever holds all values. A quantile sketch brackets the two
+    middle ranks; equal-width histograms over the bracket narrow it, each pass
+    cutting the value range by ``buckets``, until at most ``slice_rows`` values
+    remain, which are then ranked exactly. When the two middle ranks fall in
+    different buckets they are the last value of one and the first of the next,
+    so one more min/max pass over the gap between them finishes. Every step is a
+    distributed aggregate; the driver only sees bracket bounds and bucket counts.
     """
     x = F.col(column)
     values = df.select(column).where(x.isNotNull())
@@ -298,34 +299,32 @@ def exact_median(df: DataFrame, column: str, name: str = "median", places: int =
         lo, hi = qlo, qhi
     else:
         below, inside = 0, n
-    while inside > slice_rows:
-        previous = inside
-        window = values.where((x >= F.lit(lo)) & (x <= F.lit(hi)))
-        stats = window.agg(F.min(column), F.max(column)).first()
-        if stats[0] == stats[1]:
-            lo = hi = stats[0]
-            break
-        span = float(stats[1]) - float(stats[0])
-        bucket = F.least(F.floor((x.cast("double") - F.lit(float(stats[0]))) / F.lit(span) * buckets), F.lit(buckets - 1))
+
+    def middle(r0: Column, r1: Column) -> Column:
+        return F.round((r0.cast("double") + r1.cast("double")) / 2, places).alias(name)
+
+    while inside > slice_rows and lo != hi:
+        span = float(hi) - float(lo)
+        in_range = values.where((x >= F.lit(lo)) & (x <= F.lit(hi)))
+        bucket = F.least(F.floor((x.cast("double") - F.lit(float(lo))) / F.lit(span) * buckets), F.lit(buckets - 1))
         hist = sorted(
-            window.groupBy(bucket.alias("b")).agg(F.count(F.lit(1)).alias("n"), F.min(column).alias("lo"), F.max(column).alias("hi")).collect()
+            in_range.groupBy(bucket.alias("b"))
+            .agg(F.count(F.lit(1)).alias("n"), F.min(column).alias("lo"), F.max(column).alias("hi"))
+            .collect()
         )
-        seen = below
-        first = last = None
-        new_below = below
+        seen, first, last, first_below = below, None, None, below
         for row in hist:
             if first is None and seen + row["n"] >= k1:
-                first, new_below = row, seen
+                first, first_below = row, seen
             if last is None and seen + row["n"] >= k2:
                 last = row
             seen += row["n"]
-        lo, hi, below = first["lo"], last["hi"], new_below
-        inside = sum(r["n"] for r in hist if first["b"] <= r["b"] <= last["b"])
-        if inside >= previous:
-            break
+        if first["b"] != last["b"]:
+            gap = values.where((x >= F.lit(first["hi"])) & (x <= F.lit(last["lo"])))
+            return gap.agg(middle(F.min(column), F.max(column)))
+        lo, hi, below, inside = first["lo"], first["hi"], first_below, first["n"]
     picked = _rank_values(values, column, [k1, k2], below, lo, hi)
-    mid = (F.col("r0").cast("double") + F.col("r1").cast("double")) / 2
-    return picked.select(F.round(mid, places).alias(name))
+    return picked.select(middle(F.col("r0"), F.col("r1")))
 
 
 # ---------------------------------------------------------------- row-wise columns

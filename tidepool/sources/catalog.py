@@ -23,19 +23,26 @@ def list_tables(spark: SparkSession, database: str) -> list[str]:
     return sorted(t.name for t in spark.catalog.listTables(database) if not t.isTemporary)
 
 
-def checksum_columns(df: DataFrame) -> list[Column]:
-    """Aggregates for a row checksum: count and two order-independent 64-bit hash sums.
+def row_hashes(df: DataFrame) -> tuple[Column, Column]:
+    """Two independent 64-bit hashes of a whole row, null-aware and position-sensitive.
 
-    Each column contributes a null flag and its value, so nulls compare as
-    equal and values cannot shift between columns unnoticed. The sums combine
-    map-side, so comparing two tables costs one scan each and no shuffle.
+    Each column contributes a null flag and its value, so nulls compare as equal
+    and values cannot shift between columns unnoticed.
     """
     parts: list[Column] = []
     for c in df.columns:
         parts += [F.col(f"`{c}`").isNull(), F.col(f"`{c}`")]
-    h1 = F.xxhash64(*parts).cast("decimal(38,0)")
-    h2 = F.xxhash64(F.lit("second"), *parts).cast("decimal(38,0)")
-    return [F.count(F.lit(1)).alias("rows"), F.sum(h1).alias("h1"), F.sum(h2).alias("h2")]
+    return F.xxhash64(*parts), F.xxhash64(F.lit("second"), *parts)
+
+
+def checksum_columns(df: DataFrame) -> list[Column]:
+    """Aggregates for a row checksum: count and two order-independent sums of :func:`row_hashes`.
+
+    The sums combine map-side, so comparing two tables costs one scan each and no shuffle.
+    """
+    h1, h2 = row_hashes(df)
+    return [F.count(F.lit(1)).alias("rows"), F.sum(h1.cast("decimal(38,0)")).alias("h1"),
+            F.sum(h2.cast("decimal(38,0)")).alias("h2")]
 
 
 def row_checksum(df: DataFrame) -> DataFrame:

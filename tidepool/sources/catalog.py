@@ -112,16 +112,20 @@ def copy_selected_columns(spark: SparkSession, columns_by_table: Mapping[str, Se
 def reconcile(source: DataFrame, copy: DataFrame, key: str) -> DataFrame:
     """Ids whose rows differ between a table and its copy: missing_in_copy, extra_in_copy or changed.
 
-    A full outer join on the key compares every column null-safely; unchanged ids
-    do not appear.
+    Each side is reduced to (key, 128-bit hash of the other columns) before a
+    full outer join on the key, so the shuffle carries about 24 bytes per row
+    rather than whole rows. Nulls compare as equal; a change goes unnoticed
+    only on a double 64-bit hash collision. Unchanged ids do not appear.
     """
     others = [c for c in source.columns if c != key]
-    s = source.select(F.col(key).alias("__k"), F.struct(*others).alias("__s"))
-    c = copy.select(F.col(key).alias("__k"), F.struct(*others).alias("__c"))
+    sh1, sh2 = row_hashes(source.select(*others))
+    ch1, ch2 = row_hashes(copy.select(*others))
+    s = source.select(F.col(key).alias("__k"), F.struct(sh1.alias("a"), sh2.alias("b")).alias("__s"))
+    c = copy.select(F.col(key).alias("__k"), F.struct(ch1.alias("a"), ch2.alias("b")).alias("__c"))
     joined = s.join(c, "__k", "full_outer")
     status = (
         F.when(F.col("__c").isNull(), "missing_in_copy")
         .when(F.col("__s").isNull(), "extra_in_copy")
-        .when(~F.col("__s").eqNullSafe(F.col("__c")), "changed")
+        .when(F.col("__s") != F.col("__c"), "changed")
     )
     return joined.select(F.col("__k").alias(key), status.alias("status")).where(F.col("status").isNotNull())

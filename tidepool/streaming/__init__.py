@@ -1,0 +1 @@
+"""Structured Streaming jobs and exactly-once publishing of their results."""

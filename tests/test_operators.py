@@ -215,3 +215,10 @@ def test_exact_median_matches_statistics_median(spark, values, slice_rows, bucke
     df = spark.createDataFrame([(float(v),) for v in values], "x double")
     got = rel.exact_median(df, "x", slice_rows=slice_rows, buckets=buckets, accuracy=20).first()[0]
     assert got == pytest.approx(statistics.median(values), rel=1e-9, abs=1.0001e-4)
+
+
+def test_latest_group_mean_falls_back_for_huge_and_infinite_values(spark):
+    rows = [(1, "d", 1e30), (1, "d", 1e30), (2, "d", float("inf")), (2, "d", 1.0), (3, "d", float("-inf")), (3, "d", float("inf"))]
+    df = spark.createDataFrame(rows, "m long, d string, v double")
+    got = {r["m"]: r["mean_value"] for r in seq.latest_group_mean(df, "m", "d", "v").collect()}
+    assert got[1] == 1e30 and got[2] == float("inf") and math.isnan(got[3])

@@ -20,7 +20,7 @@ REPORTS = [
     trips.vendor_distinct_fare_avg, trips.refund_sample_hit_probability, trips.trip_quality_report,
     trips.trip_zone_hourly_profile, drops.latest_snapshot_mean, drops.first_seen_customer_lines,
     drops.drop_name_capitalize, drops.name_chunk_distinct, people.customer_age_labels,
-    people.customer_row_fingerprints, people.customer_contact_quality, people.term_first_seen_counts, people.wrap_documents, people.apply_removals,
+    people.customer_row_fingerprints, people.customer_contact_quality, people.source_status_variants, people.term_first_seen_counts, people.wrap_documents, people.apply_removals,
 ]
 
 PYTHON_OPERATORS = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")

@@ -120,3 +120,22 @@ kept AS (SELECT * FROM m WHERE age IS NOT NULL AND NOT removed),
 s AS (SELECT user_id, sum(k) - arg_min(k, {'a': age, 'k': k}) AS s FROM kept GROUP BY user_id)
 SELECT u.user_id, CAST(coalesce(s.s, 0) AS BIGINT) AS member_sum FROM users u LEFT JOIN s ON u.user_id = s.user_id
 """
+
+
+def source_status_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per normalized status (trimmed, lower case): how many raw spellings map to it and how many records carry it.
+
+    A null status is its own group.
+    """
+    records = read_table(spark, tables_dir, "source_records").select("status")
+    norm = F.lower(F.trim(F.col("status")))
+    return records.groupBy(norm.alias("status_norm")).agg(
+        F.count_distinct("status").alias("variants"), F.count(F.lit(1)).alias("records")
+    )
+
+
+SOURCE_STATUS_VARIANTS_SQL = """
+SELECT lower(trim(status)) AS status_norm, CAST(count(DISTINCT status) AS BIGINT) AS variants,
+       CAST(count(*) AS BIGINT) AS records
+FROM source_records GROUP BY 1
+"""

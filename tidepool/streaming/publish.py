@@ -29,16 +29,36 @@ def trigger_options(trigger: str) -> dict:
     return {"processingTime": trigger}
 
 
+def start_with_state_partitions(spark: SparkSession, writer, state_partitions: int | None = None):
+    """Start a stream writer; a new query's state gets ``state_partitions`` partitions when given.
+
+    Spark fixes a stateful query's partition count from ``spark.sql.shuffle.partitions``
+    when the query first starts (it is then kept in the checkpoint). The session
+    is cloned at ``start()``, so the setting is applied only around that call.
+    State size follows key count times open windows, not data volume, so it
+    rarely needs as many partitions as the batch shuffles of the same session.
+    """
+    if state_partitions is None:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
+
+
 def file_sink_table(spark: SparkSession, stream: DataFrame, table: str, location: str, checkpoint: str,
-                    trigger: str, output_mode: str = "append"):
+                    trigger: str, output_mode: str = "append", state_partitions: int | None = None):
     """Start ``stream`` into a Parquet file sink at ``location`` and expose it as catalog table ``table``."""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({_ddl(stream)}) USING parquet LOCATION '{location}'")
-    return (
+    writer = (
         stream.writeStream.format("parquet").outputMode(output_mode)
         .option("path", location).option("checkpointLocation", checkpoint)
         .trigger(**trigger_options(trigger))
-        .start()
     )
+    return start_with_state_partitions(spark, writer, state_partitions)
 
 
 def append_by_batch(table: str, transform: Callable[[DataFrame], DataFrame] | None = None):

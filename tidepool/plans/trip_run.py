@@ -7,6 +7,7 @@ only the columns it needs.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,7 +40,9 @@ def run_trip_analytics(spark: SparkSession, csv_folder: str, work_folder: str, r
                        prefix: str = "trips", trigger: str = "available_now") -> DataFrame:
     """Load and copy the month, publish the four batch reports and the three streams as tables.
 
-    Returns one row per published table with its row count.
+    The reports are independent jobs over the Parquet copy and are written
+    concurrently; the three streams also run side by side. Returns one row per
+    published table with its row count.
     """
     trips, n = load_trip_month(spark, csv_folder, f"{work_folder}/parquet")
     reports = {
@@ -48,8 +51,9 @@ def run_trip_analytics(spark: SparkSession, csv_folder: str, work_folder: str, r
         f"{prefix}_top_vendors_on_date": ops.top_vendors_on_date(trips, report_date),
         f"{prefix}_top_routes": ops.top_routes(trips),
     }
-    for name, df in reports.items():
-        df.write.mode("overwrite").format("parquet").saveAsTable(name)
+    with ThreadPoolExecutor(max_workers=len(reports)) as pool:
+        list(pool.map(lambda item: item[1].write.mode("overwrite").format("parquet").saveAsTable(item[0]),
+                      reports.items()))
     stream = streams.stream_parquet(spark, f"{work_folder}/parquet")
     queries = [
         streams.start_vendor_fare_totals(stream, f"{prefix}_vendor_fare_totals", f"{work_folder}/ck_vendor", trigger),

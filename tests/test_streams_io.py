@@ -166,3 +166,24 @@ def test_binary_ingest_includes_empty_files(spark):
     assert rows["1.txt"]["length"] == 6 and rows["1.txt"]["sha256"] == hashlib.sha256("héllo".encode()).hexdigest()
     assert rows["2.txt"]["length"] == 0 and bytes(rows["2.txt"]["content"]) == b""
     assert rows["2.txt"]["sha256"] == hashlib.sha256(b"").hexdigest()
+
+
+def test_state_partitions_apply_to_new_query_only(spark):
+    root = fresh_dir()
+    incoming, table = f"{root}/in", name("vendor_parts")
+    write_trips(incoming, "a.csv", [trip_line(1, "2031-03-01 10:00:00", 1, 5, 1, 10.0, 12.0)])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    q = streams.start_vendor_fare_totals(streams.stream_csv(spark, incoming), table, f"{root}/ck", "available_now",
+                                         state_partitions=3)
+    q.awaitTermination()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert os.listdir(f"{root}/ck/state/0") and sorted(os.listdir(f"{root}/ck/state/0")) == ["0", "1", "2", "_metadata"]
+
+
+def test_spread_only_splits_single_partition_inputs(spark):
+    from tidepool.session import spread
+
+    one = spark.range(100).coalesce(1)
+    assert spread(one).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    many = spark.range(100).repartition(spark.sparkContext.defaultParallelism * 2)
+    assert spread(many).rdd.getNumPartitions() == many.rdd.getNumPartitions()

@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.functions.columns import col_of, floor_mean
+from tidepool.functions.columns import floor_mean
 
 VOWELS = ("a", "e", "i", "o", "u", "A", "E", "I", "O", "U")
 

@@ -174,6 +174,9 @@ def full_score_entrants(entrants: DataFrame, submissions: DataFrame, challenges:
 
     Challenges are first resolved to their full score (a small table), then
     submissions are equi-joined on (challenge, score), which keeps only the hits.
+    The distinct count is merged on (entrant, challenge) first and then counted
+    per entrant, both combined per task before their shuffles, so an entrant's
+    rows after the second shuffle are bounded by the number of challenges.
     """
     full_scores = challenges.select(challenge, level).join(
         levels.select(level, F.col(full).alias("__full")), level, "inner"
@@ -183,8 +186,7 @@ def full_score_entrants(entrants: DataFrame, submissions: DataFrame, challenges:
         "left_semi",
     )
     per_entrant = (
-        hits.select(entrant, challenge).distinct()
-        .groupBy(entrant).agg(F.count(F.lit(1)).alias(count_name))
+        hits.groupBy(entrant).agg(F.count_distinct(challenge).alias(count_name))
         .where(F.col(count_name) > 1)
     )
     named = per_entrant.join(entrants.select(entrant, name), entrant, "inner")

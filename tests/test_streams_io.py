@@ -187,3 +187,24 @@ def test_spread_only_splits_single_partition_inputs(spark):
     assert spread(one).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
     many = spark.range(100).repartition(spark.sparkContext.defaultParallelism * 2)
     assert spread(many).rdd.getNumPartitions() == many.rdd.getNumPartitions()
+
+
+def test_payment_windows_survive_restart_and_drop_rows_behind_the_watermark(spark):
+    root = fresh_dir()
+    incoming, table = f"{root}/in", name("pay_restart")
+
+    def run():
+        streams.start_payment_window_counts(streams.stream_csv(spark, incoming), table, f"{root}/table", f"{root}/ck",
+                                            "available_now").awaitTermination()
+
+    write_trips(incoming, "a.csv", [trip_line(1, "2031-03-01 12:00:30", 1, 5, 1, 1.0, 1.0)])
+    run()
+    assert published(spark, table).count() == 0
+    write_trips(incoming, "b.csv", [trip_line(1, "2031-03-01 12:30:00", 1, 5, 2, 1.0, 1.0)])
+    run()
+    # arrives after the watermark has passed its windows, so it must not reopen them
+    write_trips(incoming, "c.csv", [trip_line(1, "2031-03-01 12:01:00", 1, 5, 1, 1.0, 1.0)])
+    run()
+    rows = sorted(tuple(r) for r in published(spark, table).collect())
+    starts = [dt.datetime(2031, 3, 1, 11, 56) + dt.timedelta(minutes=i) for i in range(5)]
+    assert rows == [(s, s + dt.timedelta(minutes=5), 1, 1) for s in starts]

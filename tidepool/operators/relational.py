@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.columns import floor_mean
 
+# The ten ASCII letters that count as vowels at the edges of a name, lower then upper case.
 VOWELS = ("a", "e", "i", "o", "u", "A", "E", "I", "O", "U")
 
 

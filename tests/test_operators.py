@@ -222,3 +222,32 @@ def test_latest_group_mean_falls_back_for_huge_and_infinite_values(spark):
     df = spark.createDataFrame(rows, "m long, d string, v double")
     got = {r["m"]: r["mean_value"] for r in seq.latest_group_mean(df, "m", "d", "v").collect()}
     assert got[1] == 1e30 and got[2] == float("inf") and math.isnan(got[3])
+
+
+def removals_model(rows):
+    """Direct simulation: per user, first-seen members from non-error rows, drop error values, evict the oldest."""
+    out = {}
+    for user in {r[0] for r in rows}:
+        mine = sorted((r for r in rows if r[0] == user), key=lambda r: r[1])
+        members = []
+        for _, _, is_error, k in mine:
+            if not is_error and k not in members:
+                members.append(k)
+        removed = {k for _, _, is_error, k in mine if is_error}
+        kept = [k for k in members if k not in removed]
+        out[user] = sum(kept[1:])
+    return out
+
+
+@settings(max_examples=20, deadline=None)
+@given(rows=st.lists(st.tuples(st.integers(1, 3), st.integers(0, 40), st.booleans(), st.integers(0, 6)), max_size=40))
+def test_apply_removals_matches_simulation(spark, rows):
+    unique = {}
+    for user, order, is_error, k in rows:
+        unique[(user, order)] = (is_error, k)
+    data = [(u, o, e, k) for (u, o), (e, k) in unique.items()]
+    if not data:
+        return
+    df = spark.createDataFrame(data, "u long, o long, err boolean, k long")
+    got = dict(tuple(r) for r in seq.apply_removals(df, "u", ["o"], member=F.col("k"), is_removal=F.col("err")).collect())
+    assert got == removals_model(data)

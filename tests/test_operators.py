@@ -251,3 +251,26 @@ def test_apply_removals_matches_simulation(spark, rows):
     df = spark.createDataFrame(data, "u long, o long, err boolean, k long")
     got = dict(tuple(r) for r in seq.apply_removals(df, "u", ["o"], member=F.col("k"), is_removal=F.col("err")).collect())
     assert got == removals_model(data)
+
+
+@settings(max_examples=20, deadline=None)
+@given(requests=st.lists(st.tuples(st.integers(1, 4), st.integers(0, 30), st.one_of(st.none(), st.integers(1, 50))),
+                         max_size=40),
+       stock=st.dictionaries(st.integers(1, 5), st.one_of(st.none(), st.integers(-1, 6)), max_size=5))
+def test_fifo_allocate_matches_simulation(spark, requests, stock):
+    data = [(p, i * 100 + s, None if price is None else float(price)) for i, (p, s, price) in enumerate(requests)]
+    if not data:
+        return
+    served, earned = 0, 0.0
+    for part in {p for p, _, _ in data}:
+        units = stock.get(part)
+        if units is None or units <= 0:
+            continue
+        queue = sorted((r for r in data if r[0] == part), key=lambda r: r[1])[:units]
+        served += len(queue)
+        earned += sum(price for _, _, price in queue if price is not None)
+    reqs = spark.createDataFrame(data, "part long, seq long, price double")
+    stock_rows = [(p, u) for p, u in stock.items()] or [(99, 1)]
+    stk = spark.createDataFrame(stock_rows, "part long, units int")
+    out = seq.fifo_allocate(reqs, stk, "part", [F.col("seq")], "price", "part", "units").first()
+    assert out["served"] == served and out["earned"] == pytest.approx(earned)

@@ -274,3 +274,33 @@ def test_fifo_allocate_matches_simulation(spark, requests, stock):
     stk = spark.createDataFrame(stock_rows, "part long, units int")
     out = seq.fifo_allocate(reqs, stk, "part", [F.col("seq")], "price", "part", "units").first()
     assert out["served"] == served and out["earned"] == pytest.approx(earned)
+
+
+@settings(max_examples=15, deadline=None)
+@given(rows=st.lists(st.tuples(st.integers(1, 3), st.sampled_from(["2031-03-02", "2031-03-01", None]),
+                               st.sampled_from(["b/x.csv", "a/x.csv"]), st.integers(1, 9), st.text(max_size=3)),
+                     min_size=1, max_size=30))
+def test_first_by_order_matches_sorting(spark, rows):
+    df = spark.createDataFrame(rows, "k long, d string, f string, l int, name string")
+    got = {r["k"]: tuple(r)[1:] for r in seq.first_by_order(df, ["k"], ["d", "f", "l"], ["d", "f", "l", "name"]).collect()}
+    def nulls_first(r):
+        return (r[1] is not None, r[1] or "", r[2], r[3], r[4])
+
+    expected = {k: min((r for r in rows if r[0] == k), key=nulls_first)[1:] for k in {r[0] for r in rows}}
+    assert got == expected
+
+
+@settings(max_examples=15, deadline=None)
+@given(rows=st.lists(st.tuples(st.integers(1, 3), st.sampled_from(["2031-03-01", "2031-03-02"]),
+                               st.one_of(st.none(), st.integers(-10**6, 10**6))), min_size=1, max_size=30))
+def test_latest_group_mean_matches_decimal_arithmetic(spark, rows):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    data = [(k, d, None if v is None else v / 100) for k, d, v in rows]
+    df = spark.createDataFrame(data, "m long, d string, v double")
+    got = {r["m"]: (r["d"], r["n_values"], r["mean_value"]) for r in seq.latest_group_mean(df, "m", "d", "v").collect()}
+    for m in {k for k, _, _ in rows}:
+        latest = max(d for k, d, _ in rows if k == m)
+        vals = [Decimal(v) / 100 for k, d, v in rows if k == m and d == latest and v is not None]
+        mean = None if not vals else float((sum(vals) / len(vals)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
+        assert got[m] == (latest, len(vals), mean)

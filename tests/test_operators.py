@@ -304,3 +304,22 @@ def test_latest_group_mean_matches_decimal_arithmetic(spark, rows):
         vals = [Decimal(v) / 100 for k, d, v in rows if k == m and d == latest and v is not None]
         mean = None if not vals else float((sum(vals) / len(vals)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
         assert got[m] == (latest, len(vals), mean)
+
+
+@settings(max_examples=15, deadline=None)
+@given(docs=st.lists(st.lists(st.sampled_from(["a", "B", "a.", "é", " ", "\t", "\n", "\x0b", "\x0c", "\r", "𝟕"]),
+                              max_size=25).map("".join), min_size=1, max_size=5))
+def test_term_counts_match_model(spark, docs):
+    import re as regex
+
+    rows = list(enumerate(docs, start=10))
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["word"]: (r["count"], r["first_doc_id"], r["first_position"]) for r in text.term_first_seen_counts(df).collect()}
+    expected = {}
+    for doc_id, body in rows:
+        for pos, word in enumerate(regex.split(r"[ \t\n\r\f\v]+", body.strip(" \t\n\r\f\v")), start=1):
+            if not word:
+                continue
+            n, d, p = expected.get(word, (0, doc_id, pos))
+            expected[word] = (n + 1, d, p)
+    assert got == expected

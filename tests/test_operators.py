@@ -323,3 +323,31 @@ def test_term_counts_match_model(spark, docs):
             n, d, p = expected.get(word, (0, doc_id, pos))
             expected[word] = (n + 1, d, p)
     assert got == expected
+
+
+@settings(max_examples=15, deadline=None)
+@given(names=st.lists(st.one_of(st.none(), st.text(alphabet="aAbé 𝟕", max_size=4)), min_size=1, max_size=20))
+def test_length_extremes_match_model(spark, names):
+    df = spark.createDataFrame([(n,) for n in names], "n string")
+    got = {r["which"]: (r["Name"], r["name_length"]) for r in rel.length_extremes(df, "n").collect()}
+    present = [n for n in names if n is not None]
+    if not present:
+        assert got == {}
+        return
+    shortest = min(present, key=lambda n: (len(n), n))
+    longest = min(present, key=lambda n: (-len(n), n))
+    assert got == {"shortest": (shortest, len(shortest)), "longest": (longest, len(longest))}
+
+
+@settings(max_examples=15, deadline=None)
+@given(items=st.lists(st.tuples(st.one_of(st.none(), st.integers(1, 3)), st.one_of(st.none(), st.integers(0, 4))),
+                      min_size=1, max_size=30))
+def test_cheapest_per_group_matches_model(spark, items):
+    rows = [(i, g, None if c is None else float(c)) for i, (g, c) in enumerate(items)]
+    df = spark.createDataFrame(rows, "id int, grp int, cost double")
+    got = sorted(r["id"] for r in rel.cheapest_per_group(df, ["grp"], "cost").collect())
+    valid = [r for r in rows if r[1] is not None and r[2] is not None]
+    mins = {}
+    for _, g, c in valid:
+        mins[g] = min(mins.get(g, c), c)
+    assert got == sorted(i for i, g, c in valid if c == mins[g])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 import textwrap
 
 import pytest
@@ -172,3 +173,27 @@ def test_utc_date_ignores_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert df.select(F.to_date("t")).first()[0] == dt.date(2031, 3, 15)
+
+
+@settings(max_examples=20, deadline=None)
+@given(pairs=st.lists(st.tuples(
+    st.text(alphabet="0123456789-+ \t 　x１５١٥१", max_size=6),
+    st.text(alphabet="0123-+ ０２٠", max_size=3)), min_size=1, max_size=15))
+def test_safe_floor_divide_matches_python(spark, pairs):
+    def parse(text):
+        core = text.strip(" \t 　")
+        if not re.fullmatch(r"[+-]?\d+", core):
+            return None
+        return int(core)
+
+    df = spark.createDataFrame(pairs, "a string, b string")
+    q, e = C.safe_floor_divide("a", "b")
+    got = [(r[0], r[1]) for r in df.select(q, e).collect()]
+    for (a, b), pair in zip(pairs, got):
+        x, y = parse(a), parse(b)
+        if x is None or y is None:
+            assert pair == (None, "parse_error")
+        elif y == 0:
+            assert pair == (None, "zero_divisor")
+        else:
+            assert pair == (x // y, None)

@@ -351,3 +351,31 @@ def test_cheapest_per_group_matches_model(spark, items):
     for _, g, c in valid:
         mins[g] = min(mins.get(g, c), c)
     assert got == sorted(i for i, g, c in valid if c == mins[g])
+
+
+@settings(max_examples=10, deadline=None)
+@given(students=st.lists(st.tuples(st.one_of(st.none(), st.sampled_from(["ann", "Bob", "cy", "ann"])),
+                                   st.one_of(st.none(), st.integers(0, 100))), min_size=1, max_size=25))
+def test_band_report_matches_model(spark, students):
+    bands = spark.createDataFrame([(g, 10 * (g - 1), 100 if g == 10 else 10 * g - 1) for g in range(1, 11)],
+                                  "Grade int, Min_Mark int, Max_Mark int")
+    df = spark.createDataFrame(students, "Name string, Marks int")
+    got = [tuple(r) for r in rel.band_report(df, bands).collect()]
+    rows = []
+    for name, marks in students:
+        if marks is None:
+            continue
+        grade = min(marks // 10 + 1, 10)
+        rows.append(("NULL" if grade < 8 else name, grade, marks))
+
+    def order(r):
+        shown, grade, marks = r
+        by_name = (shown is not None, shown or "") if grade >= 8 else (False, "")
+        return (-grade, by_name, marks if grade < 8 else 0)
+
+    expected = sorted(rows, key=order)
+    def shown_key(rows_):
+        return [(g, m) if g < 8 else (g, n) for n, g, m in rows_]
+
+    assert shown_key(got) == shown_key(expected)
+    assert sorted(got, key=str) == sorted(expected, key=str)

@@ -1,0 +1,42 @@
+"""Connected components of an edge table, by repeated star contractions."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tidepool.llm.common import written
+
+
+def _smallest_neighbour(edges: DataFrame) -> DataFrame:
+    return edges.groupBy(F.col("a").alias("hub")).agg(F.min("b").alias("low"))
+
+
+def connected_components(edges: DataFrame, max_rounds: int = 60) -> DataFrame:
+    """``(node, component)`` for every node of ``edges(a, b)``; a component is named by its smallest node.
+
+    Each round links every node's larger neighbours, then its smaller ones, to
+    the smallest node next to it. Only pairs of ids move, a round's result is
+    written to shared storage, and long chains shrink in logarithmically many
+    rounds. Running out of rounds raises an error instead of a partial answer.
+    """
+    links = written(
+        edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links"
+    )
+    before = None
+    for _ in range(max_rounds):
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        low = _smallest_neighbour(both).select("hub", F.least("hub", "low").alias("low"))
+        large = both.join(low, both.a == low.hub).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        large = large.distinct()
+        low = _smallest_neighbour(large)
+        small = large.join(low, large.a == low.hub).select(
+            F.explode(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("e")
+        )
+        links = written(small.select("e.a", "e.b").where("a <> b").distinct(), "links")
+        after = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if after == before:
+            stars = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+            return stars.unionByName(links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
+        before = after
+    raise RuntimeError(f"components did not settle in {max_rounds} rounds")

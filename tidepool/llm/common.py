@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,6 +51,35 @@ def raw_texts(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:
     return pc.fill_null(batch.column(column).cast(pa.binary()), b"").to_pylist()
 
 
+def packed_texts(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and the compressed bytes ``z`` of each text, for steps that move whole texts between tasks."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compress = zstandard.ZstdCompressor(level=3).compress
+        for batch in small_batches(batches, "text"):
+            packed = pa.array([compress(text) for text in raw_texts(batch)], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), packed], ["doc_id", "z"])
+
+    return docs.select("doc_id", "text").mapInArrow(pack, "doc_id long, z binary")
+
+
+def unpacked(packed: bytes) -> bytes:
+    """The text that ``packed_texts`` compressed."""
+    return zstandard.ZstdDecompressor().decompress(packed)
+
+
+def place(number: str):
+    """A document id and a place in it as one number, which sorts by both and is quick to aggregate."""
+    return F.col("doc_id").cast("decimal(38,0)") * F.lit(1 << 31).cast("decimal(11,0)") + F.col(number)
+
+
+def placed(column: str, number: str) -> list:
+    """The document id and the place that ``place`` put together."""
+    whole = F.col(column).cast("decimal(38,0)")
+    rest = F.pmod(whole, F.lit(1 << 31).cast("decimal(11,0)"))
+    return [((whole - rest) / F.lit(1 << 31).cast("decimal(11,0)")).cast("long").alias("doc_id"), rest.cast("int").alias(number)]
+
+
 def word_hashes(words: list[bytes]) -> np.ndarray:
     """A 64-bit hash of each word."""
     return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))

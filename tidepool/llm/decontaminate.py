@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from tidepool.session import read_table
 
 #: Benchmark text sent to the tasks at once; a larger benchmark is searched for in several blocks.
 BLOCK_BYTES = 16 << 20
-PROBE_BITS = 22
+PROBE_BITS = 20
 
 
 def plain(text: str | None) -> str:
@@ -62,10 +64,12 @@ class Passages:
         """
         grams = ngram_ids(text, (self.q,), 32)
         at = np.flatnonzero(self.probe[grams >> np.uint32(32 - PROBE_BITS)])
-        low = np.searchsorted(self.keys, grams[at], "left")
-        count = np.searchsorted(self.keys, grams[at], "right") - low
-        if not count.any():
+        low = np.searchsorted(self.keys, grams[at])
+        same = self.keys[np.minimum(low, len(self.keys) - 1)] == grams[at] if len(at) else np.empty(0, bool)
+        at, low = at[same], low[same]
+        if not len(at):
             return []
+        count = np.searchsorted(self.keys, grams[at], "right") - low
         steps = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
         hit = np.repeat(low, count) + steps
         item = self.items[hit]
@@ -116,6 +120,28 @@ def banded_alignment(item: str, text: str, first: int, last: int, budget: int) -
     return int(cost[end]), max(0, int(begin[end])), first + end + len(item)
 
 
+def passage_blocks(benchmark: DataFrame, q: int, edit_rate: float) -> Iterator[Broadcast]:
+    """The items of ``benchmark(item_id, text)`` in blocks of bounded size, each sent to all tasks once."""
+    items = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("long").alias("item_id"), "text")
+    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = 1 + size // BLOCK_BYTES
+    for block in range(blocks):
+        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
+        passages = Passages.of(sorted({(r.item_id, plain(r.text)) for r in rows}), q, edit_rate)
+        yield benchmark.sparkSession.sparkContext.broadcast(passages)
+
+
+def matches(raw: str | None, passages: Passages) -> dict[int, tuple[int, int, int]]:
+    """Per item found in a text, the edits, start and end of its closest match."""
+    text, best = plain(raw), {}
+    for item, first, last in passages.regions(text):
+        match = banded_alignment(passages.texts[item], text, first, last, int(passages.budgets[item]))
+        name = passages.item_ids[item]
+        if match and (name not in best or match < best[name]):
+            best[name] = match
+    return best
+
+
 def find_passages(docs: DataFrame, benchmark: DataFrame, q: int = 10, edit_rate: float = 0.08) -> DataFrame:
     """``doc_id, item_id, edits, start, end``: the closest match of each benchmark item in each document that holds it.
 
@@ -123,39 +149,34 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, q: int = 10, edit_rate:
     case with single spaces, and ``start`` and ``end`` are places in that form.
     An item matches with edits of up to ``edit_rate`` of its length. Items shorter
     than ``q`` characters say too little and are skipped, as are nulls.
-
-    The benchmark is read in blocks of bounded size, each sent to all tasks once.
     """
-    spark = docs.sparkSession
-    items = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("long").alias("item_id"), "text")
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = 1 + size // BLOCK_BYTES
-    schema = "doc_id long, item_id long, edits int, start long, end long"
-    found = None
-    for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        passages = spark.sparkContext.broadcast(Passages.of(sorted({(r.item_id, plain(r.text)) for r in rows}), q, edit_rate))
+    found = []
+    for passages in passage_blocks(benchmark, q, edit_rate):
 
-        def search(batches: Iterator[pa.RecordBatch], passages=passages) -> Iterator[pa.RecordBatch]:
-            known = passages.value
+        def search(batches: Iterator[pa.RecordBatch], passages: Broadcast = passages) -> Iterator[pa.RecordBatch]:
             for batch in small_batches(batches, "text"):
-                out = []
-                for doc_id, raw in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
-                    text, best = plain(raw), {}
-                    for item, first, last in known.regions(text):
-                        match = banded_alignment(known.texts[item], text, first, last, int(known.budgets[item]))
-                        if match and match < best.get(known.item_ids[item], (1 << 31,)):
-                            best[known.item_ids[item]] = match
-                    out += [(doc_id, item, *match) for item, match in best.items()]
+                pairs = zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True)
+                out = [(doc_id, item, *match) for doc_id, text in pairs for item, match in matches(text, passages.value).items()]
                 columns = zip(*out, strict=True) if out else [[]] * 5
                 types = (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64())
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(list(c), t) for c, t in zip(columns, types, strict=True)], ["doc_id", "item_id", "edits", "start", "end"]
                 )
 
-        matches = docs.mapInArrow(search, schema)
-        found = matches if found is None else found.unionByName(matches)
-    return found
+        found.append(docs.select("doc_id", "text").mapInArrow(search, "doc_id long, item_id long, edits int, start long, end long"))
+    return reduce(DataFrame.unionByName, found)
+
+
+def without_passages(docs: DataFrame, benchmark: DataFrame, q: int = 10, edit_rate: float = 0.08) -> DataFrame:
+    """``docs``, all columns kept, without the rows whose ``text`` holds a benchmark item by the rule of ``find_passages``."""
+    for passages in passage_blocks(benchmark, q, edit_rate):
+
+        def clean(batches: Iterator[pa.RecordBatch], passages: Broadcast = passages) -> Iterator[pa.RecordBatch]:
+            for batch in small_batches(batches, "text"):
+                yield batch.filter(pa.array([not matches(text, passages.value) for text in batch.column("text").to_pylist()], pa.bool_()))
+
+        docs = docs.mapInArrow(clean, docs.schema)
+    return docs
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -159,6 +159,14 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(predict, "doc_id long, lang_pred string, score double")
 
 
+def learned_model(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
+    """A model of the labelled documents that are not held out."""
+    labelled = docs.select(
+        F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"), F.col(lang_col).alias("lang")
+    )
+    return train_language_model(learning_rows(labelled.where("doc_id is not null")))
+
+
 def identify_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """One row per document: ``doc_id, held_out, lang_pred, score``.
 
@@ -166,12 +174,23 @@ def identify_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     text, or one without a letter, is ``und`` with score 0, and so is every
     text when no document is labelled. Rows without an id are left out.
     """
-    rows = id_and_text(docs, id_col, text_col)
-    labelled = docs.select(
-        F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"), F.col(lang_col).alias("lang")
-    )
-    model = train_language_model(learning_rows(labelled.where("doc_id is not null")))
-    return predict_languages(rows, model).select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
+    predicted = predict_languages(id_and_text(docs, id_col, text_col), learned_model(docs, id_col, text_col, lang_col))
+    return predicted.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
+
+
+def with_known_language(docs: DataFrame, least: float = 0.5) -> DataFrame:
+    """``docs``, all columns kept, without the rows whose language can't be told.
+
+    Those are texts that are ``und`` and texts whose best language is less likely than ``least``.
+    """
+    model = learned_model(docs)
+
+    def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, "text"):
+            found = [model.predict(text) for text in batch.column("text").to_pylist()]
+            yield batch.filter(pa.array([lang != UNDETERMINED and score >= least for lang, score in found], pa.bool_()))
+
+    return docs.mapInArrow(known, docs.schema)
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

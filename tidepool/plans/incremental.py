@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidepool.schemas import CURSOR_SCHEMA
-from tidepool.session import cut_lineage
+from tidepool.sources.catalog import replace_table
 
 LOAD_PARTITION = "load_lo"
 
@@ -72,18 +72,15 @@ def read_cursor(spark: SparkSession, cursor_table: str, name: str) -> int | None
 
 
 def write_cursor(spark: SparkSession, cursor_table: str, name: str, micros: int) -> None:
-    """Set the cursor of one source table, keeping the others (the table holds one small row per source)."""
+    """Add one row with a source's new cursor; the newest row of a source counts.
+
+    Nothing is rewritten, so a failed write or another source's load can't lose or rewind a cursor.
+    """
     ensure_cursor_table(spark, cursor_table)
-    others = [
-        (r["TableName"], r["us"])
-        for r in spark.table(cursor_table).where(F.col("TableName") != name)
-        .select("TableName", _micros("LastProcessedTime").alias("us")).collect()
-    ]
-    rows = others + [(name, int(micros))]
-    fresh = spark.createDataFrame(rows, "TableName string, us bigint").select(
+    fresh = spark.createDataFrame([(name, int(micros))], "TableName string, us bigint").select(
         "TableName", F.timestamp_micros("us").alias("LastProcessedTime")
     )
-    fresh.write.insertInto(cursor_table, overwrite=True)
+    fresh.coalesce(1).write.insertInto(cursor_table, overwrite=False)
 
 
 def _window(source: DataFrame, ts: str, lo: int | None, hi: int) -> DataFrame:
@@ -104,12 +101,8 @@ def incremental_by_watermark(spark: SparkSession, source: DataFrame, target: str
     hi = newest_micros(source, ts)
     if hi is None or (lo is not None and hi <= lo):
         return spark.table(target)
-    batch = _window(source, ts, lo, hi)
-    copied = newest_micros(batch, ts)
-    if copied is None:
-        return spark.table(target)
-    append_rows(batch, target)
-    write_cursor(spark, cursor_table, name, copied)
+    append_rows(_window(source, ts, lo, hi), target)
+    write_cursor(spark, cursor_table, name, hi)
     return spark.table(target)
 
 
@@ -145,9 +138,6 @@ def incremental_replay(spark: SparkSession, source: DataFrame, target: str, curs
     batch = _window(source, ts, lo, hi)
     for attempt in range(1, attempts + 1):
         try:
-            copied = newest_micros(batch, ts)
-            if copied is None:
-                break
             view = f"__replay_{abs(hash((target, partition))) % 10**9}"
             batch.select(*[F.col(f"`{c}`") for c in columns]).createOrReplaceTempView(view)
             cols = ", ".join(f"`{c}`" for c in columns)
@@ -158,7 +148,7 @@ def incremental_replay(spark: SparkSession, source: DataFrame, target: str, curs
             spark.catalog.dropTempView(view)
             if before_commit is not None:
                 before_commit(attempt)
-            write_cursor(spark, cursor_table, name, copied)
+            write_cursor(spark, cursor_table, name, hi)
             break
         except Exception:
             if attempt == attempts:
@@ -173,8 +163,7 @@ def purge_and_append(spark: SparkSession, source: DataFrame, target: str, cutoff
 
     Target rows at the cutoff or with a null time stay; source rows at the cutoff
     or with a null time are not copied. Rows kept and copied again appear twice.
-    The result is staged in the shared checkpoint folder before it replaces the
-    target, so the overwrite never reads the files it replaces.
+    The result is written beside the old rows before the table is pointed at it.
     """
     if cutoff is None:
         raise ValueError("purge_and_append needs a cutoff")
@@ -182,10 +171,7 @@ def purge_and_append(spark: SparkSession, source: DataFrame, target: str, cutoff
     kept = spark.table(target).where(F.col(ts).isNull() | (F.col(ts) >= limit))
     added = source.where(F.col(ts) > limit)
     columns = spark.table(target).columns
-    result = kept.select(*columns).unionByName(added.select(*columns))
-    staged = cut_lineage(result)
-    staged.write.insertInto(target, overwrite=True)
-    return spark.table(target)
+    return replace_table(kept.select(*columns).unionByName(added.select(*columns)), target)
 
 
 def is_last_saturday_of_month(day: dt.date) -> bool:

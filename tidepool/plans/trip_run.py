@@ -16,6 +16,7 @@ from tidepool.operators import trips as ops
 from tidepool.schemas import TRIP_SCHEMA
 from tidepool.sources.exports import parquet_export
 from tidepool.sources.files import csv_typed_scan
+from tidepool.sources.catalog import replace_table
 from tidepool.streaming import trips as streams
 from tidepool.streaming.publish import published
 
@@ -52,15 +53,18 @@ def run_trip_analytics(spark: SparkSession, csv_folder: str, work_folder: str, r
         f"{prefix}_top_routes": ops.top_routes(trips),
     }
     with ThreadPoolExecutor(max_workers=len(reports)) as pool:
-        list(pool.map(lambda item: item[1].write.mode("overwrite").format("parquet").saveAsTable(item[0]),
-                      reports.items()))
+        list(pool.map(lambda item: replace_table(item[1], item[0]), reports.items()))
     stream = streams.stream_parquet(spark, f"{work_folder}/parquet")
+    partitions = spark.sparkContext.defaultParallelism
     queries = [
-        streams.start_vendor_fare_totals(stream, f"{prefix}_vendor_fare_totals", f"{work_folder}/ck_vendor", trigger),
+        streams.start_vendor_fare_totals(stream, f"{prefix}_vendor_fare_totals", f"{work_folder}/ck_vendor", trigger,
+                                         state_partitions=partitions),
         streams.start_payment_window_counts(stream, f"{prefix}_payment_windows", f"{work_folder}/payment_windows",
-                                            f"{work_folder}/ck_payment", trigger),
+                                            f"{work_folder}/ck_payment", trigger,
+                                            state_partitions=partitions),
         streams.start_pickup_window_ranking(stream, f"{prefix}_pickup_totals", f"{prefix}_pickup_ranking",
-                                            f"{work_folder}/pickup_totals", f"{work_folder}/ck_pickup", trigger),
+                                            f"{work_folder}/pickup_totals", f"{work_folder}/ck_pickup", trigger,
+                                            state_partitions=partitions),
     ]
     for q in queries:
         q.awaitTermination()

@@ -40,15 +40,14 @@ def build_session(app_name: str = "tidepool", master: str | None = None, **conf:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Falls back to the warehouse folder, which managed tables already require to
-    be shared storage.
+    Without that setting a local session uses its warehouse folder. A cluster
+    must name a folder, since one on the driver's disk can't be read by executors.
     """
-    try:
-        context = spark.sparkContext
-        root = context.getConf().get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    except Exception:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = context.getConf().get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
+        if not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 

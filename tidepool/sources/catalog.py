@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -12,10 +13,29 @@ def qualified(database: str | None, table: str) -> str:
     return f"`{database}`.`{table}`" if database else f"`{table}`"
 
 
-def table_replace(df: DataFrame, name: str, fmt: str = "parquet") -> DataFrame:
-    """Create or replace a managed table from a DataFrame and return the table."""
-    df.write.mode("overwrite").format(fmt).saveAsTable(name)
-    return df.sparkSession.table(name)
+def replace_table(df: DataFrame, name: str) -> DataFrame:
+    """Replace all rows of a managed Parquet table, or create it, and return the table.
+
+    The rows are written to a folder of their own before the table is pointed at
+    it, so a failed write leaves the old rows in place, ``df`` may read the table
+    it replaces, and readers see the old rows or the new ones. Earlier folders
+    stay next to the table for readers that still use them; expire them as the
+    warehouse's retention rules say.
+    """
+    spark = df.sparkSession
+    *database, table = (part.strip("`") for part in name.split("."))
+    home = spark.catalog.getDatabase(database[0] if database else spark.catalog.currentDatabase()).locationUri
+    folder = f"{home.rstrip('/')}/{table}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(folder)
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+    if spark.catalog.tableExists(name):
+        old = [(f.name, f.dataType) for f in spark.table(name).schema.fields]
+        if old != [(f.name, f.dataType) for f in df.schema.fields]:
+            spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet")
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
 
 
 def list_tables(spark: SparkSession, database: str) -> list[str]:
@@ -64,7 +84,7 @@ def copy_table(spark: SparkSession, source: str, target: str) -> tuple[int, int,
     """
     src = spark.table(source)
     seen = Observation(f"copied_{abs(hash((source, target))) % 10**9}")
-    src.observe(seen, *checksum_columns(src)).write.mode("overwrite").format("parquet").saveAsTable(target)
+    replace_table(src.observe(seen, *checksum_columns(src)), target)
     a = seen.get
     b = row_checksum(spark.table(target)).first()
     same = a["rows"] == b["rows"] and (a["h1"] or 0) == (b["h1"] or 0) and (a["h2"] or 0) == (b["h2"] or 0)
@@ -103,8 +123,7 @@ def copy_selected_columns(spark: SparkSession, columns_by_table: Mapping[str, Se
     for name, cols in columns_by_table.items():
         obs = Observation(f"copy_{name}")
         src = spark.table(qualified(source_db, name)).select(*[F.col(f"`{c}`") for c in cols])
-        src.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").format("parquet") \
-            .saveAsTable(qualified(target_db, name))
+        replace_table(src.observe(obs, F.count(F.lit(1)).alias("rows")), qualified(target_db, name))
         report.append((name, ", ".join(cols), int(obs.get["rows"])))
     return spark.createDataFrame(report, "table_name string, columns string, rows_copied bigint")
 

@@ -11,7 +11,8 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+from tidepool.sources.catalog import replace_table
 
 BATCH_COLUMN = "_batch"
 
@@ -85,7 +86,7 @@ def replace_each_batch(table: str, transform: Callable[[DataFrame], DataFrame] |
 
     def write(batch: DataFrame, batch_id: int) -> None:
         out = transform(batch) if transform else batch
-        out.write.mode("overwrite").format("parquet").saveAsTable(table)
+        replace_table(out, table)
 
     return write
 
@@ -99,7 +100,3 @@ def published(spark: SparkSession, table: str) -> DataFrame:
     spark.catalog.refreshTable(table)
     df = spark.table(table)
     return df.drop(BATCH_COLUMN) if BATCH_COLUMN in df.columns else df
-
-
-def with_batch_column(df: DataFrame, batch_id: int) -> DataFrame:
-    return df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))

@@ -81,7 +81,7 @@ def checked_arithmetic(a: str | Column, b: str | Column) -> dict[str, Column]:
     Uses the ``try_`` forms plus an explicit error, so the result does not depend
     on whether ANSI mode is on.
     """
-    x, y = col_of(a), col_of(b)
+    x, y = col_of(a).cast("bigint"), col_of(b).cast("bigint")
     both = x.isNotNull() & y.isNotNull()
 
     def guarded(result: Column, what: str) -> Column:
@@ -106,14 +106,19 @@ def _script_digits() -> tuple[str, str]:
     return "".join(source), "".join(target)
 
 
-def parse_script_integer(text: str | Column) -> Column:
-    """Integer written as an optional sign and decimal digits of any script, white space trimmed.
+def script_digits(text: str | Column) -> Column:
+    """Optional sign and digits of an integer written in digits of any script, as ASCII text; null for other text.
 
-    Full-width and other script digits map to their values; anything else is null.
+    White space around it is dropped, and so are leading zeros.
     """
     digits = F.regexp_extract(col_of(text), r"(?U)^\s*([+-]?\d+)\s*$", 1)
     source, target = _script_digits()
-    return F.when(digits != "", F.translate(digits, source, target).try_cast("bigint"))
+    return F.when(digits != "", F.regexp_replace(F.translate(digits, source, target), r"^([+-]?)0+(?=\d)", "$1"))
+
+
+def parse_script_integer(text: str | Column) -> Column:
+    """BIGINT from an integer written in digits of any script; null for other text and for numbers out of range."""
+    return script_digits(text).try_cast("bigint")
 
 
 def parse_ascii_long(text: str | Column) -> Column:
@@ -131,14 +136,14 @@ def parse_ascii_double(text: str | Column) -> Column:
 def floor_divide(a: str | Column, b: str | Column) -> Column:
     """Floor division of integers (rounds toward minus infinity); null when b is 0 or null.
 
-    Works on 38-digit decimals so the quotient is exact, then returns BIGINT.
+    Works on 38-digit decimals so the quotient is exact, then returns BIGINT, or null for a quotient out of range.
     """
     x = col_of(a).cast("decimal(38,0)")
     y = col_of(b).cast("decimal(38,0)")
     remainder = x % y
     truncated = (x - remainder) / y
     adjust = F.when((remainder != 0) & ((x < 0) != (y < 0)), 1).otherwise(0)
-    return F.when(y != 0, (truncated - adjust).cast("bigint"))
+    return F.when(y != 0, (truncated - adjust).try_cast("bigint"))
 
 
 def capitalize_words(name: str | Column) -> Column:
@@ -248,11 +253,13 @@ def safe_floor_divide(dividend_text: str | Column, divisor_text: str | Column) -
     """Floor quotient and per-row error code of two integer texts.
 
     The error is 'parse_error' when either text is not an integer (see
-    :func:`parse_script_integer`), else 'zero_divisor' for a zero divisor, else
-    null; the quotient is null on error. Rows never fail the job.
+    :func:`script_digits`), else 'zero_divisor' for a zero divisor, else
+    null; the quotient is null on error, and where it doesn't fit BIGINT or a
+    text has more than 38 digits. Rows never fail the job.
     """
-    a = parse_script_integer(dividend_text)
-    b = parse_script_integer(divisor_text)
-    error = F.when(a.isNull() | b.isNull(), F.lit("parse_error")).when(b == 0, F.lit("zero_divisor"))
+    a = script_digits(dividend_text).try_cast("decimal(38,0)")
+    b = script_digits(divisor_text).try_cast("decimal(38,0)")
+    parsed = script_digits(dividend_text).isNotNull() & script_digits(divisor_text).isNotNull()
+    error = F.when(~parsed, F.lit("parse_error")).when(b == 0, F.lit("zero_divisor"))
     quotient = F.when(error.isNull(), floor_divide(a, b))
     return quotient, error

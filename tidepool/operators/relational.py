@@ -23,16 +23,6 @@ VOWELS = ("a", "e", "i", "o", "u", "A", "E", "I", "O", "U")
 # ---------------------------------------------------------------- projections and filters
 
 
-def select_columns(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """All columns, or only the named ones in the given order."""
-    return df if not columns else df.select(*columns)
-
-
-def filter_equals(df: DataFrame, column: str, value) -> DataFrame:
-    """Rows whose column equals the value exactly (binary comparison for strings)."""
-    return df.where(F.col(column) == F.lit(value))
-
-
 def lookup_rows(df: DataFrame, matchers: Mapping[str, Column], label: str = "matched_by") -> DataFrame:
     """Rows matching any of several predicates, each row once, tagged with what matched.
 
@@ -67,11 +57,6 @@ def filter_edge_letters(df: DataFrame, column: str, letters: Sequence[str] = VOW
     return df.where(c.isNotNull() & first.isin(*letters) & last.isin(*letters)).select(column).distinct()
 
 
-def mask_where(df: DataFrame, column: str, condition: Column, token: str = "NULL") -> DataFrame:
-    """Replace the column's value with a token where the condition holds."""
-    return df.withColumn(column, F.when(condition, F.lit(token)).otherwise(F.col(column)))
-
-
 # ---------------------------------------------------------------- joins
 
 
@@ -238,19 +223,6 @@ def length_extremes(df: DataFrame, column: str, name: str = "Name", length_name:
     return agg.where(F.col("s").isNotNull()).select(F.inline(rows))
 
 
-def sort_rows(df: DataFrame, keys: Sequence[Column]) -> DataFrame:
-    """Total sort with mixed directions and computed keys."""
-    return df.orderBy(*keys)
-
-
-def union_by_name(frames: Sequence[DataFrame]) -> DataFrame:
-    """Union keeping duplicates, aligning columns by name and filling missing ones with nulls."""
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame, allowMissingColumns=True)
-    return out
-
-
 # ---------------------------------------------------------------- exact order statistics
 
 

@@ -21,20 +21,17 @@ def term_first_seen_counts(docs: DataFrame, id_col: str = "doc_id", text_col: st
     Words are exact: case, Unicode form and punctuation all distinguish them.
     The number of rows is the number of distinct words.
 
-    Two hash aggregations: per (word, document) the count and first position,
-    which collapses repeats inside a document before any shuffle; then per word
-    the total and the first position of its smallest document (``min_by`` on
-    primitive columns, so no sort-based aggregation is needed).
+    Document and position are put together in one 38-digit number, whose minimum
+    is the first place. Each task sums up its own words first, so one shuffle
+    carries a row per distinct word and task.
     """
-    exploded = docs.select(id_col, F.posexplode(words(text_col)).alias("pos", "word"))
-    per_doc = exploded.groupBy("word", id_col).agg(
-        F.count(F.lit(1)).alias("__n"), F.min("pos").alias("__p")
-    )
-    agg = per_doc.groupBy("word").agg(
-        F.sum("__n").alias("count"), F.min(id_col).alias("first_doc_id"), F.min_by("__p", id_col).alias("__p")
-    )
-    return agg.select("word", F.col("count").cast("bigint").alias("count"), "first_doc_id",
-                      (F.col("__p") + 1).cast("int").alias("first_position"))
+    span = F.lit(1 << 31).cast("decimal(11,0)")
+    exploded = docs.select(F.col(id_col).cast("bigint").alias("__id"), F.posexplode(words(text_col)).alias("pos", "word"))
+    place = (F.col("__id").cast("decimal(20,0)") * span + F.col("pos")).cast("decimal(38,0)")
+    agg = exploded.groupBy("word").agg(F.count(F.lit(1)).alias("count"), F.min(place).alias("__place"))
+    position = F.pmod("__place", span)
+    return agg.select("word", "count", ((F.col("__place") - position) / span).cast(docs.schema[id_col].dataType).alias("first_doc_id"),
+                      (position + 1).cast("int").alias("first_position"))
 
 
 def wrap_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 80) -> DataFrame:

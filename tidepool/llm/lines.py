@@ -18,15 +18,8 @@ from tidepool.session import read_table
 LEAST_WORDS = 5
 
 
-def prefix_sums(hashes: np.ndarray) -> np.ndarray:
-    """Hashes of all prefixes of a word sequence, built so that ``joined`` can leave a word out."""
-    sums = np.zeros(len(hashes) + 1, np.uint64)
-    np.cumsum(hashes * powers(len(hashes)), out=sums[1:])
-    return sums
-
-
 def powers(count: int) -> np.ndarray:
-    """Powers of an odd number, one per position."""
+    """Powers of an odd number, one per position in a line."""
     steps = np.full(count, MIX, np.uint64)
     steps[:1] = 1
     return np.cumprod(steps)
@@ -38,30 +31,42 @@ def finished(values: np.ndarray) -> np.ndarray:
     return (values ^ (values >> np.uint64(29))).view(np.int64)
 
 
-def line_key(hashes: np.ndarray) -> int:
-    """The hash of a whole line."""
-    return int(finished(prefix_sums(hashes)[-1:])[0])
+INVERSE = np.uint64(pow(int(MIX), -1, 1 << 64))
 
 
-def half_keys(hashes: np.ndarray) -> list[int]:
-    """Hashes of a line's beginning and end; lines one edit apart share one of them.
+def line_keys(hashes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of many lines at once, whose word hashes lie in a row: of whole lines, and of their halves with their line's index.
 
-    The edit leaves at least half of the other words in front of it or behind
-    it. The half is measured for the longer line, so a line has keys for its own
-    length and for one word more.
+    Lines one edit apart share a half: the edit leaves at least half of the
+    other words in front of it or behind it. The half is measured for the longer
+    line, so a line has keys for its own length and for one word more.
     """
-    count, keys = len(hashes), set()
-    for length in (count, count + 1):
-        half = length // 2
-        keys |= {("head", half, line_key(hashes[:half])), ("tail", half, line_key(hashes[count - half :]))}
-    return [value ^ (half << 1 | (side == "tail")) for side, half, value in keys]
+    starts = np.cumsum(sizes) - sizes
+    power = powers(int(sizes.max(initial=0)) + 1)
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * power[np.arange(len(hashes)) - np.repeat(starts, sizes)], out=sums[1:])
+    ends = starts + sizes
+    back = np.full(len(power), INVERSE, np.uint64)
+    back[:1] = 1
+    back = np.cumprod(back)
+    halves, owners = [], []
+    for longer in (0, 1):
+        half = (sizes + longer) // 2
+        long_enough = np.flatnonzero((sizes >= LEAST_WORDS) & (half > sizes // 2 if longer else sizes > 0))
+        at, size = starts[long_enough], half[long_enough]
+        tail = ends[long_enough] - size
+        head_key = finished(sums[at + size] - sums[at])
+        tail_key = finished((sums[ends[long_enough]] - sums[tail]) * back[tail - at])
+        halves += [head_key ^ (size << 1), tail_key ^ (size << 1 | 1)]
+        owners += [long_enough, long_enough]
+    return finished(sums[ends] - sums[starts]), np.concatenate(halves), np.concatenate(owners)
 
 
 def deletion_keys(hashes: np.ndarray) -> np.ndarray:
     """The hash of a line without its i-th word, for each i."""
-    sums = prefix_sums(hashes)
-    after = (sums[-1] - sums[1:]) * np.uint64(pow(int(MIX), -1, 1 << 64))
-    return finished(sums[:-1] + after)
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * powers(len(hashes)), out=sums[1:])
+    return finished(sums[:-1] + (sums[-1] - sums[1:]) * INVERSE)
 
 
 def within_one_edit(a: list[bytes], b: list[bytes]) -> bool:
@@ -77,15 +82,22 @@ def line_rows(docs: DataFrame) -> DataFrame:
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
-            rows = []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), raw_texts(batch), strict=True):
-                for line, content in enumerate(text.split(b"\n")):
-                    if words := content.split():
-                        hashes = word_hashes(words)
-                        rows.append((doc_id, line, line_key(hashes), half_keys(hashes) if len(words) >= LEAST_WORDS else []))
-            columns = zip(*rows, strict=True) if rows else [[]] * 4
-            types = (pa.int64(), pa.int32(), pa.int64(), pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(columns, types, strict=True)], ["doc_id", "line", "key", "halves"])
+            words, sizes, numbers, owners = [], [], [], []
+            for row, text in enumerate(raw_texts(batch)):
+                for number, content in enumerate(text.split(b"\n")):
+                    if found := content.split():
+                        words += found
+                        sizes.append(len(found))
+                        numbers.append(number)
+                        owners.append(row)
+            keys, halves, lines = line_keys(word_hashes(words), np.array(sizes, np.int64))
+            order = np.argsort(lines, kind="stable")
+            borders = np.searchsorted(lines[order], np.arange(len(keys) + 1)).astype(np.int32)
+            columns = [
+                batch.column("doc_id").take(pa.array(owners, pa.int64())), pa.array(numbers, pa.int32()), pa.array(keys),
+                pa.ListArray.from_arrays(pa.array(borders), pa.array(halves[order])),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "line", "key", "halves"])
 
     return docs.mapInArrow(split, "doc_id long, line int, key long, halves array<long>")
 
@@ -159,9 +171,8 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     empty. Rows without an id are left out.
     """
     rows = id_and_text(docs, id_col, text_col)
-    lines = written(line_rows(rows), "lines")
     firsts = written(
-        lines.withColumn("at", place("line")).groupBy("key").agg(F.min("at").alias("at"), F.first("halves").alias("halves")), "first-lines"
+        line_rows(rows).withColumn("at", place("line")).groupBy("key").agg(F.min("at").alias("at"), F.first("halves").alias("halves")), "first-lines"
     )
     halves = firsts.select("key", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").count().where("count > 1").select("half")

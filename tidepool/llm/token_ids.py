@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Iterator
@@ -20,10 +21,13 @@ from tidepool.session import read_table, work_dir
 #: Bytes of each of the four numbers that a control byte describes, two bits a number, lowest bits first.
 LENGTHS = np.array([[(control >> shift & 3) + 1 for shift in (0, 2, 4, 6)] for control in range(256)], np.uint8)
 PLACES = np.arange(4)
-CACHED_WORDS = 400_000
-#: Words of printable ASCII and Latin-1 letters, and the parts into which the tokenizer's own pattern cuts them.
-PLAIN = re.compile("[\x21-\x7e\xc0-\xd6\xd8-\xf6\xf8-\xff]+")
-PART = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-z\xdf-\xf6\xf8-\xff]+|[0-9]|[^a-z0-9\xdf-\xf6\xf8-\xff]+")
+CACHED_WORDS = 600_000
+#: Text of printable ASCII, ASCII white space and Latin-1 letters, and the parts into which the tokenizer's own pattern cuts it.
+PLAIN = re.compile("[\x09-\x0d\x20-\x7e\xc0-\xd6\xd8-\xf6\xf8-\xff]+")
+PART = re.compile("[a-z\xdf-\xf6\xf8-\xff]+|'s|'t|'re|'ve|'m|'ll|'d|[0-9]|[^a-z0-9\xdf-\xf6\xf8-\xff\x09-\x0d\x20]+")
+WORD = re.compile("[^\x09-\x0d\x20]+")
+#: What special tokens begin with; words that hold it are left to the tokenizer.
+SPECIAL = "<|"
 WORD_END = "</w>"
 CODED = "n_tokens long, control binary, data binary"
 
@@ -31,54 +35,58 @@ CODED = "n_tokens long, control binary, data binary"
 class WordTokens:
     """A tokenizer that remembers the ids of words.
 
-    White space ends a token in the tokenizers this is for, so a text's ids are
-    those of its words in a row, and most words have been seen before.
+    White space and the tokenizer's own pattern part a text before ids are
+    looked for, so a text's ids are those of its parts in a row, and most parts
+    have been seen before.
     """
 
     def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
+        rules = json.loads(definition)
+        split = {"type": "WhitespaceSplit"}
+        to_bytes = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
+        rules |= {"normalizer": None, "added_tokens": [], "pre_tokenizer": {"type": "Sequence", "pretokenizers": [split, to_bytes]}}
+        self.of_parts = Tokenizer.from_str(json.dumps(rules))
         size = self.tokenizer.get_vocab_size()
         self.closes = np.array([(self.tokenizer.id_to_token(k) or "").endswith(WORD_END) for k in range(size)])
-        self.known: dict[bytes, bytes] = {}
-        self.parts: dict[str, bytes] = {}
-
-    def _encode(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
-
-    def _learn(self, words: list[bytes]) -> None:
-        """Encode words not met before.
-
-        Words in Latin letters are cut where the tokenizer cuts them, so that
-        ``Word``, ``word,`` and ``word.`` cost one encoding, and the parts go
-        through it in long texts. Each part ends in an id that closes a word.
-        """
-        cut = {w: PART.findall(text.lower()) for w in words if PLAIN.fullmatch(text := w.decode("utf-8", "replace")) and "<|" not in text}
-        new = list(set().union(*cut.values()).difference(self.parts))
-        for first in range(0, len(new), 2000):
-            group = new[first : first + 2000]
-            ids = self._encode(" ".join(group))
-            ends = np.flatnonzero(self.closes[ids]) + 1
-            if len(ends) != len(group):
+        self.known: dict[str, bytes] = {}
+
+    def _parts(self, text: str) -> list[str]:
+        """A text's parts: lower-case words and signs, or whole words where other characters than Latin letters occur."""
+        if PLAIN.fullmatch(text) and SPECIAL not in text:
+            return PART.findall(text.lower())
+        parts = []
+        for word in WORD.findall(text):
+            parts += PART.findall(word.lower()) if PLAIN.fullmatch(word) and SPECIAL not in word else [word]
+        return parts
+
+    def _learn(self, parts: set[str]) -> None:
+        """Encode parts not met before; plain ones go in groups, as each ends in an id that closes a word."""
+        plain = [p for p in parts if PLAIN.fullmatch(p) and SPECIAL not in p]
+        groups = [plain[first : first + 200] for first in range(0, len(plain), 200)]
+        for group, found in zip(groups, self.of_parts.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False), strict=True):
+            ids = np.array(found.ids, np.uint32)
+            borders = [0, *((np.flatnonzero(self.closes[ids]) + 1) * 4).tolist()]
+            if len(borders) != len(group) + 1:
                 raise ValueError("the tokenizer doesn't close each word with an id of its own")
-            packed, borders = ids.tobytes(), [0, *(ends * 4).tolist()]
-            self.parts.update((part, packed[a:b]) for part, a, b in zip(group, borders, borders[1:], strict=False))
-        for word in words:
-            if word in cut:
-                self.known[word] = b"".join(map(self.parts.__getitem__, cut[word]))
-            else:
-                self.known[word] = self._encode(word.decode("utf-8", "replace")).tobytes()
+            packed = ids.tobytes()
+            self.known.update((part, packed[a:b]) for part, a, b in zip(group, borders, borders[1:], strict=False))
+        for word in parts.difference(plain):
+            found = self.tokenizer.encode_batch_fast([word], add_special_tokens=False)[0]
+            self.known[word] = np.array(found.ids, np.uint32).tobytes()
 
     def ids(self, texts: list[bytes]) -> list[np.ndarray]:
         """Ids of each whole text."""
-        split = [text.split() for text in texts]
-        words = set().union(*split)
-        new = words.difference(self.known)
+        if len(self.known) > CACHED_WORDS:
+            self.known = {}
+        split = [self._parts(text.decode("utf-8", "replace")) for text in texts]
+        found = [list(map(self.known.get, parts)) for parts in split]
+        new = {part for parts, ids in zip(split, found, strict=True) if None in ids for part, i in zip(parts, ids, strict=True) if i is None}
         if new:
-            if len(self.known) > CACHED_WORDS:
-                self.known, self.parts, new = {}, {}, words
-            self._learn(list(new))
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.uint32) for words in split]
+            self._learn(new)
+            found = [list(map(self.known.get, parts)) if None in ids else ids for parts, ids in zip(split, found, strict=True)]
+        return [np.frombuffer(b"".join(ids), np.uint32) for ids in found]
 
 
 @lru_cache(maxsize=1)

@@ -75,6 +75,10 @@ class Blocks(HTMLParser):
                 del self.open[depth:]
                 return
 
+    def parse_html_declaration(self, i: int) -> int:
+        """Marked sections mean nothing in HTML and are skipped like comments, as browsers do."""
+        return self.parse_bogus_comment(i) if self.rawdata.startswith("<![", i) else super().parse_html_declaration(i)
+
     def handle_data(self, data: str) -> None:
         self.texts.append(data)
 

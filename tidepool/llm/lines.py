@@ -16,6 +16,8 @@ from tidepool.session import read_table
 
 #: Shorter lines must be equal: one edit in five words leaves them 0.8 alike.
 LEAST_WORDS = 5
+#: Stands among the lines that stay for all lines of a document.
+WHOLE = -1
 
 
 def powers(count: int) -> np.ndarray:
@@ -167,8 +169,8 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     A line goes when an equal line, or one with a single word changed, added or
     removed, stands earlier: in a document with a smaller id, or further up.
     Lines are judged on the input, split at white space, and lines of fewer than
-    five words must be equal. Lines without a word stay. A null text counts as
-    empty. Rows without an id are left out.
+    five words must be equal. Lines without a word stay, and so do all lines of
+    rows that share an id. A null text counts as empty. Rows without an id are left out.
     """
     rows = id_and_text(docs, id_col, text_col)
     firsts = written(
@@ -180,14 +182,16 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     texts = packed_texts(rows)
     wanted = suspects.select("key", "at", *placed("at", "line"))
     near = near_lines(written(line_texts(wanted, texts), "suspect-lines"))
-    stay = firsts.join(near, "key", "left_anti").select(*placed("at", "line")).groupBy("doc_id").agg(F.collect_list("line").alias("stay"))
+    shared_ids = rows.groupBy("doc_id").count().where("count > 1").select("doc_id", F.lit(WHOLE).alias("line"))
+    stay = firsts.join(near, "key", "left_anti").select(*placed("at", "line")).unionByName(shared_ids)
+    stay = stay.groupBy("doc_id").agg(F.collect_list("line").alias("stay"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "z", 1 << 20):
             counts, removed, kept = [], [], []
             for packed, stay in zip(batch.column("z").to_pylist(), batch.column("stay").to_pylist(), strict=True):
                 content, chosen = unpacked(packed).split(b"\n"), set(stay or ())
-                left = [line for k, line in enumerate(content) if k in chosen or not line.strip()]
+                left = [line for k, line in enumerate(content) if k in chosen or WHOLE in chosen or not line.strip()]
                 counts.append(len(content))
                 removed.append(len(content) - len(left))
                 kept.append(b"\n".join(left).decode("utf-8", "replace"))

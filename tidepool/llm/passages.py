@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import ahocorasick
@@ -106,11 +107,12 @@ def repeated_windows(texts: DataFrame, phrases: DataFrame, window: int, phrase:
         def search() -> Iterator[pa.RecordBatch]:
             if not examples:
                 return
-            row_of = {doc_id: k for k, doc_id in enumerate(ids)}
+            rows_of = Counter(ids)
+            row_of = {doc_id: k for k, doc_id in enumerate(ids) if rows_of[doc_id] == 1}
             texts = [unpacked(z).split() for z in packed]
             known = [(row_of[d], at) for d, at in examples if d in row_of and at + phrase <= len(texts[row_of[d]])]
             for doc_id, words, starts in zip(ids, texts, covered_windows(texts, known, window, phrase), strict=True):
-                if len(starts):
+                if len(starts) and doc_id in row_of:
                     hashes = window_hashes(word_hashes(words), window)[starts].view(np.int64)
                     edges = np.flatnonzero(np.diff(starts, prepend=-2, append=starts[-1] + 2) != 1)
                     runs = np.column_stack([starts[edges[:-1]], starts[edges[1:] - 1] + 1]).astype("<i4").tobytes()
@@ -161,7 +163,8 @@ def drop_repeated_passages(
     Words are split at ASCII white space. A word goes when it lies in a run of
     ``window`` words that also starts earlier, in a document with a smaller id
     or further up in its own. Runs are judged on the input. Texts shorter than
-    the window stay whole; a null text has no words. Rows without an id are left out.
+    the window stay whole, and so do rows that share an id; a null text has no
+    words. Rows without an id are left out.
     """
     rows = id_and_text(docs, id_col, text_col)
     texts = packed_texts(rows)

@@ -21,7 +21,7 @@ from tidepool.session import read_table, work_dir
 #: Bytes of each of the four numbers that a control byte describes, two bits a number, lowest bits first.
 LENGTHS = np.array([[(control >> shift & 3) + 1 for shift in (0, 2, 4, 6)] for control in range(256)], np.uint8)
 PLACES = np.arange(4)
-CACHED_WORDS = 600_000
+CACHED_WORDS = 400_000
 #: Text of printable ASCII, ASCII white space and Latin-1 letters, and the parts into which the tokenizer's own pattern cuts it.
 PLAIN = re.compile("[\x09-\x0d\x20-\x7e\xc0-\xd6\xd8-\xf6\xf8-\xff]+")
 PART = re.compile("[a-z\xdf-\xf6\xf8-\xff]+|'s|'t|'re|'ve|'m|'ll|'d|[0-9]|[^a-z0-9\xdf-\xf6\xf8-\xff\x09-\x0d\x20]+")
@@ -29,7 +29,6 @@ WORD = re.compile("[^\x09-\x0d\x20]+")
 #: What special tokens begin with; words that hold it are left to the tokenizer.
 SPECIAL = "<|"
 WORD_END = "</w>"
-CODED = "n_tokens long, control binary, data binary"
 
 
 class WordTokens:
@@ -51,6 +50,7 @@ class WordTokens:
         size = self.tokenizer.get_vocab_size()
         self.closes = np.array([(self.tokenizer.id_to_token(k) or "").endswith(WORD_END) for k in range(size)])
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _parts(self, text: str) -> list[str]:
         """A text's parts: lower-case words and signs, or whole words where other characters than Latin letters occur."""
@@ -63,6 +63,9 @@ class WordTokens:
 
     def _learn(self, parts: set[str]) -> None:
         """Encode parts not met before; plain ones go in groups, as each ends in an id that closes a word."""
+        again = parts & self.older.keys()
+        self.known.update((part, self.older[part]) for part in again)
+        parts = parts - again
         plain = [p for p in parts if PLAIN.fullmatch(p) and SPECIAL not in p]
         groups = [plain[first : first + 200] for first in range(0, len(plain), 200)]
         for group, found in zip(groups, self.of_parts.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False), strict=True):
@@ -79,7 +82,7 @@ class WordTokens:
     def ids(self, texts: list[bytes]) -> list[np.ndarray]:
         """Ids of each whole text."""
         if len(self.known) > CACHED_WORDS:
-            self.known = {}
+            self.known, self.older = {}, self.known
         split = [self._parts(text.decode("utf-8", "replace")) for text in texts]
         found = [list(map(self.known.get, parts)) for parts in split]
         new = {part for parts, ids in zip(split, found, strict=True) if None in ids for part, i in zip(parts, ids, strict=True) if i is None}
@@ -112,44 +115,31 @@ def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
     return whole.view("<u4").ravel()
 
 
-def tokenised(docs: DataFrame, definition: str, end_id: int) -> DataFrame:
-    """``doc_id, n_tokens, control, data`` of each text, with the tokenizer's own ids."""
+def tokenised(docs: DataFrame, definition: str, end_id: int, width: str) -> DataFrame:
+    """``doc_id`` and the ``ids`` of each text with the end id, as integers of numpy type ``width``."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = word_tokens(definition)
+        tokens, end = word_tokens(definition), np.array([end_id], width).tobytes()
         for batch in small_batches(batches, "text"):
-            rows = [np.append(ids, np.uint32(end_id)) for ids in tokens.ids(raw_texts(batch))]
-            yield coded_rows(batch, ["doc_id"], rows)
+            rows = [ids.astype(width).tobytes() + end for ids in tokens.ids(raw_texts(batch))]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(rows, pa.binary())], ["doc_id", "ids"])
 
-    return docs.mapInArrow(encode, f"doc_id long, {CODED}")
+    return docs.mapInArrow(encode, "doc_id long, ids binary")
 
 
-def coded_rows(batch: pa.RecordBatch, kept: list[str], rows: list[np.ndarray]) -> pa.RecordBatch:
-    """The kept columns of a batch beside the coded numbers of each row."""
-    controls, datas = zip(*map(pack, rows), strict=True)
-    columns = [pa.array([len(r) for r in rows], pa.int64()), pa.array(controls, pa.binary()), pa.array(datas, pa.binary())]
-    return pa.RecordBatch.from_arrays([*(batch.column(name) for name in kept), *columns], [*kept, "n_tokens", "control", "data"])
-
-
-def coded_numbers(batch: pa.RecordBatch) -> list[np.ndarray]:
-    """The numbers that each row of a coded batch holds."""
-    return list(map(unpack, *(batch.column(name).to_pylist() for name in ("control", "data", "n_tokens"))))
-
-
-def id_counts(rows: DataFrame) -> np.ndarray:
+def id_counts(rows: DataFrame, width: str) -> np.ndarray:
     """How often each id occurs in all documents; every task sums its own rows first."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(0, np.int64)
-        for batch in small_batches(batches, "data"):
-            part = np.bincount(np.concatenate(coded_numbers(batch)), minlength=len(seen))
+        for batch in small_batches(batches, "ids"):
+            part = np.bincount(np.frombuffer(b"".join(batch.column("ids").to_pylist()), width), minlength=len(seen))
             part[: len(seen)] += seen
             seen = part
         ids = np.flatnonzero(seen)
         yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(seen[ids])], ["id", "n"])
 
-    coded = rows.select("n_tokens", "control", "data")
-    sums = coded.mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
+    sums = rows.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
     table = np.zeros(int(sums.id.max()) + 1 if len(sums) else 0, np.int64)
     table[sums.id] = sums.n
     return table
@@ -165,8 +155,9 @@ def write_token_ids(docs: DataFrame, path: str, tokenizer_file: str, end_id: int
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
-    rows = written(tokenised(docs, definition, end_id), "plain-ids")
-    counts = id_counts(rows)
+    width = "<u2" if max(Tokenizer.from_str(definition).get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
+    rows = written(tokenised(docs, definition, end_id, width), "plain-ids")
+    counts = id_counts(rows, width)
     id_of_rank = np.argsort(-counts, kind="stable")
     rank_of_id = np.empty(len(counts), np.uint32)
     rank_of_id[id_of_rank] = np.arange(len(counts))
@@ -175,14 +166,18 @@ def write_token_ids(docs: DataFrame, path: str, tokenizer_file: str, end_id: int
 
     def recode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = 0
-        for batch in small_batches(batches, "data"):
-            coded = coded_rows(batch, ["doc_id", "part"], [rank_of_id[ids] for ids in coded_numbers(batch)])
-            ends = before + np.cumsum(batch.column("n_tokens").to_numpy())
-            yield coded.append_column("before", pa.array(ends - batch.column("n_tokens").to_numpy()))
-            before = int(ends[-1])
+        for batch in small_batches(batches, "ids"):
+            ranks = [rank_of_id[np.frombuffer(ids, width)] for ids in batch.column("ids").to_pylist()]
+            sizes = np.array([len(r) for r in ranks], np.int64)
+            controls, datas = zip(*map(pack, ranks), strict=True)
+            starts = before + np.cumsum(sizes) - sizes
+            coded = [pa.array(sizes), pa.array(controls, pa.binary()), pa.array(datas, pa.binary()), pa.array(starts)]
+            kept = [batch.column("doc_id"), batch.column("part")]
+            yield pa.RecordBatch.from_arrays([*kept, *coded], ["doc_id", "part", "n_tokens", "control", "data", "before"])
+            before += int(sizes.sum())
 
     ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id").withColumn("part", F.spark_partition_id())
-    ordered.mapInArrow(recode, f"doc_id long, part int, {CODED}, before long").write.parquet(f"{path}/documents")
+    ordered.mapInArrow(recode, "doc_id long, part int, n_tokens long, control binary, data binary, before long").write.parquet(f"{path}/documents")
 
 
 def read_token_ids(spark: SparkSession, path: str) -> DataFrame:
@@ -199,7 +194,8 @@ def read_token_ids(spark: SparkSession, path: str) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "data"):
-            ids = [id_of_rank[ranks].astype("<u4").tobytes() for ranks in coded_numbers(batch)]
+            coded = (batch.column(name).to_pylist() for name in ("control", "data", "n_tokens"))
+            ids = [id_of_rank[ranks].astype("<u4").tobytes() for ranks in map(unpack, *coded)]
             kept = [batch.column(name) for name in ("doc_id", "start", "n_tokens")]
             yield pa.RecordBatch.from_arrays([*kept, pa.array(ids, pa.binary())], ["doc_id", "start", "n_tokens", "ids"])
 

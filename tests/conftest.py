@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = [
-    "trips", "customers", "cust_mstr_files", "master_child_files", "ecom_orders", "source_records", "hackers",
+    "trips", "trip_arrivals", "customers", "cust_mstr_files", "master_child_files", "ecom_orders", "source_records", "hackers",
     "challenges", "submissions", "difficulty", "city", "country", "customer", "part", "lineitem", "orders",
     "events", "documents", "nation", "region",
 ]

@@ -179,3 +179,36 @@ SELECT PULocationID, CAST(hour(tpep_pickup_datetime) AS INTEGER) AS pickup_hour,
        CAST(sum(passenger_count) AS BIGINT) AS passengers, avg(trip_distance) AS avg_distance
 FROM trips GROUP BY 1, 2
 """
+
+
+def zone_vehicle_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hour by hour, how many vehicles have gathered in or drained from each zone, to plan where to send empty ones."""
+    return ops.zone_vehicle_balance(_trips(spark, tables_dir))
+
+
+ZONE_VEHICLE_BALANCE_SQL = """
+WITH e AS (
+  SELECT PULocationID AS zone, date_trunc('hour', tpep_pickup_datetime) AS hour_start, 1 AS d, 0 AS a FROM trips
+  UNION ALL SELECT DOLocationID, date_trunc('hour', tpep_dropoff_datetime), 0, 1 FROM trips),
+h AS (SELECT zone, hour_start, CAST(sum(d) AS BIGINT) AS departures, CAST(sum(a) AS BIGINT) AS arrivals FROM e GROUP BY 1, 2)
+SELECT *, CAST(sum(arrivals - departures) OVER (PARTITION BY zone ORDER BY hour_start) AS BIGINT) AS balance FROM h
+"""
+
+
+def late_trip_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pickup date, trips that arrived after the streams had closed their windows, to size the streaming delays."""
+    return ops.late_arrivals(read_table(spark, tables_dir, "trip_arrivals"))
+
+
+LATE_TRIP_ARRIVALS_SQL = """
+WITH m AS (
+  SELECT tpep_pickup_datetime AS p,
+         max(CASE WHEN tpep_pickup_datetime <= arrived_at THEN tpep_pickup_datetime END) OVER (
+           ORDER BY arrived_at RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING) AS newest
+  FROM trip_arrivals)
+SELECT CAST(p AS DATE) AS pickup_date, count(*) AS trips,
+       count(*) FILTER (WHERE date_trunc('minute', p) + INTERVAL 5 MINUTE <= newest - INTERVAL 10 MINUTE) AS late_10_minutes,
+       count(*) FILTER (WHERE date_trunc('minute', p) + INTERVAL 5 MINUTE <= newest - INTERVAL 20 MINUTE) AS late_20_minutes,
+       count(*) FILTER (WHERE time_bucket(INTERVAL 5 SECOND, p) + INTERVAL 10 SECOND <= newest - INTERVAL 20 SECOND) AS late_20_seconds
+FROM m GROUP BY 1
+"""

@@ -333,3 +333,21 @@ def with_calendar_flags(df: DataFrame, date: str) -> DataFrame:
     return df.withColumns({
         "is_leap_year": is_leap_year(d), "is_saturday": is_saturday(d), "is_last_saturday": is_last_saturday(d),
     })
+
+
+def orphan_counts(child: DataFrame, key: str, parent: DataFrame, parent_key: str) -> DataFrame:
+    """One row: a child table's rows, those without a key, and the rows and keys that no parent row has.
+
+    Rows are counted per key before the join, so a frequent key moves as one row a task.
+    """
+    keys = child.groupBy(F.col(key).alias("key")).agg(F.count("*").alias("n"))
+    known = parent.select(F.col(parent_key).alias("known")).distinct()
+    missing, orphan = F.col("key").isNull(), F.col("key").isNotNull() & F.col("known").isNull()
+
+    def rows(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0))
+
+    return keys.join(known, F.col("key") == F.col("known"), "left").agg(
+        rows(F.lit(True)).alias("child_rows"), rows(missing).alias("null_rows"), rows(orphan).alias("orphan_rows"),
+        F.count_if(orphan).alias("orphan_keys"),
+    )

@@ -11,7 +11,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm.common import id_and_text, is_held_out, learning_rows, ngram_ids, sample_per_class, small_batches
+from tidepool.llm.common import (
+    id_and_text, is_held_out, learning_rows, ngram_ids, packed_texts, sample_per_class, small_batches, unpacked, written,
+)
 from tidepool.session import read_table
 
 #: A word that repeats the one before it is written as this mark, so that repetition shows in short n-grams.
@@ -44,18 +46,23 @@ def indicators(text: str | None, orders: tuple[int, ...], bits: int) -> np.ndarr
     return np.flatnonzero(present)
 
 
+def unpacked_texts(batch: pa.RecordBatch) -> list[str]:
+    """The texts of a batch's compressed column ``z``."""
+    return [unpacked(z).decode("utf-8", "replace") for z in batch.column("z").to_pylist()]
+
+
 def class_counts(rows: DataFrame, orders: tuple[int, ...], bits: int) -> np.ndarray:
     """``counts[label, id]``: texts of each class that contain the n-gram, over all labelled rows."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros((2, 1 << bits), np.int64)
-        for batch in small_batches(batches, "text"):
-            for text, label in zip(batch.column("text").to_pylist(), batch.column("label").to_pylist(), strict=True):
+        for batch in small_batches(batches, "z", 1 << 20):
+            for text, label in zip(unpacked_texts(batch), batch.column("label").to_pylist(), strict=True):
                 seen[label, indicators(text, orders, bits)] += 1
         label, ids = np.nonzero(seen)
         yield pa.RecordBatch.from_arrays([pa.array(label), pa.array(ids), pa.array(seen[label, ids])], ["label", "id", "n"])
 
-    sums = rows.select("text", "label").mapInArrow(count, "label long, id long, n long").groupBy("label", "id").agg(F.sum("n").alias("n"))
+    sums = rows.select("z", "label").mapInArrow(count, "label long, id long, n long").groupBy("label", "id").agg(F.sum("n").alias("n"))
     table = np.zeros((2, 1 << bits))
     found = sums.toPandas()
     table[found.label, found.id] = found.n
@@ -100,7 +107,7 @@ def probability_line(margins: np.ndarray, good: np.ndarray, weight: np.ndarray)
 
 
 def train_quality_model(rows: DataFrame, per_class: int = 1500, orders: tuple[int, ...] = (1, 2, 3), bits: int = 16) -> QualityModel:
-    """Train on ``rows(doc_id, text, label)`` with labels 0 and 1.
+    """Train on ``rows(doc_id, z, label)``, ``z`` being the text from ``packed_texts``, with labels 0 and 1.
 
     The log-count ratios cover every labelled row. The linear model is fitted on
     the driver, on a sample of about ``per_class`` texts of each class, which
@@ -110,12 +117,12 @@ def train_quality_model(rows: DataFrame, per_class: int = 1500, orders: tuple[in
     ratio = np.log(counts[1] / counts[1].sum()) - np.log(counts[0] / counts[0].sum())
 
     def present(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text"):
-            ids = [indicators(text, orders, bits).astype(np.int32).tobytes() for text in batch.column("text").to_pylist()]
+        for batch in small_batches(batches, "z", 1 << 20):
+            ids = [indicators(text, orders, bits).astype(np.int32).tobytes() for text in unpacked_texts(batch)]
             kept = [batch.column(name) for name in ("doc_id", "label", "weight")]
             yield pa.RecordBatch.from_arrays([*kept, pa.array(ids, pa.binary())], ["doc_id", "label", "weight", "ids"])
 
-    sample = sample_per_class(rows, "label", per_class).select("doc_id", "label", "weight", "text")
+    sample = sample_per_class(rows, "label", per_class).select("doc_id", "label", "weight", "z")
     found = sample.mapInArrow(present, "doc_id long, label int, weight double, ids binary").toPandas().sort_values("doc_id")
     good = found.label.to_numpy() == 1
     if not good.any() or good.all():
@@ -149,7 +156,9 @@ def score_quality(
         .groupBy("doc_id")
         .agg(F.min("label").alias("label"))
     )
-    model = train_quality_model(learning_rows(rows.join(marks, "doc_id")))
+    # Labels grow with the documents, so both sides are shuffled: once, with the texts compressed.
+    labelled = packed_texts(learning_rows(rows)).join(marks.hint("merge"), "doc_id")
+    model = train_quality_model(written(labelled, "labelled-texts"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):

@@ -32,16 +32,17 @@ WORD_END = "</w>"
 
 
 class WordTokens:
-    """A tokenizer that remembers the ids of words.
+    """A tokenizer that remembers the ids of words, as bytes of unsigned integers of numpy type ``width``.
 
     White space and the tokenizer's own pattern part a text before ids are
     looked for, so a text's ids are those of its parts in a row, and most parts
     have been seen before.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, width: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
+        self.width = width
         rules = json.loads(definition)
         split = {"type": "WhitespaceSplit"}
         to_bytes = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
@@ -69,32 +70,28 @@ class WordTokens:
         plain = [p for p in parts if PLAIN.fullmatch(p) and SPECIAL not in p]
         groups = [plain[first : first + 200] for first in range(0, len(plain), 200)]
         for group, found in zip(groups, self.of_parts.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False), strict=True):
-            ids = np.array(found.ids, np.uint32)
-            borders = [0, *((np.flatnonzero(self.closes[ids]) + 1) * 4).tolist()]
+            ids = np.array(found.ids, self.width)
+            borders = [0, *((np.flatnonzero(self.closes[ids]) + 1) * ids.itemsize).tolist()]
             if len(borders) != len(group) + 1:
                 raise ValueError("the tokenizer doesn't close each word with an id of its own")
             packed = ids.tobytes()
             self.known.update((part, packed[a:b]) for part, a, b in zip(group, borders, borders[1:], strict=False))
         for word in parts.difference(plain):
             found = self.tokenizer.encode_batch_fast([word], add_special_tokens=False)[0]
-            self.known[word] = np.array(found.ids, np.uint32).tobytes()
+            self.known[word] = np.array(found.ids, self.width).tobytes()
 
-    def ids(self, texts: list[bytes]) -> list[np.ndarray]:
+    def ids(self, texts: list[bytes]) -> list[bytes]:
         """Ids of each whole text."""
         if len(self.known) > CACHED_WORDS:
             self.known, self.older = {}, self.known
         split = [self._parts(text.decode("utf-8", "replace")) for text in texts]
-        found = [list(map(self.known.get, parts)) for parts in split]
-        new = {part for parts, ids in zip(split, found, strict=True) if None in ids for part, i in zip(parts, ids, strict=True) if i is None}
-        if new:
-            self._learn(new)
-            found = [list(map(self.known.get, parts)) if None in ids else ids for parts, ids in zip(split, found, strict=True)]
-        return [np.frombuffer(b"".join(ids), np.uint32) for ids in found]
+        self._learn(set().union(*split).difference(self.known))
+        return [b"".join(map(self.known.__getitem__, parts)) for parts in split]
 
 
 @lru_cache(maxsize=1)
-def word_tokens(definition: str) -> WordTokens:
-    return WordTokens(definition)
+def word_tokens(definition: str, width: str) -> WordTokens:
+    return WordTokens(definition, width)
 
 
 def pack(numbers: np.ndarray) -> tuple[bytes, bytes]:
@@ -119,9 +116,9 @@ def tokenised(docs: DataFrame, definition: str, end_id: int, width: str) -> Data
     """``doc_id`` and the ``ids`` of each text with the end id, as integers of numpy type ``width``."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, end = word_tokens(definition), np.array([end_id], width).tobytes()
+        tokens, end = word_tokens(definition, width), np.array([end_id], width).tobytes()
         for batch in small_batches(batches, "text"):
-            rows = [ids.astype(width).tobytes() + end for ids in tokens.ids(raw_texts(batch))]
+            rows = [ids + end for ids in tokens.ids(raw_texts(batch))]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(rows, pa.binary())], ["doc_id", "ids"])
 
     return docs.mapInArrow(encode, "doc_id long, ids binary")

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.operators import trips as ops
-from tidepool.session import read_table
+from tidepool.plans.earnings import fold_arrivals, read_restatements
+from tidepool.session import read_table, work_dir
 
 REPORT_DATE = "2031-03-15"
 
@@ -212,3 +215,29 @@ SELECT CAST(p AS DATE) AS pickup_date, count(*) AS trips,
        count(*) FILTER (WHERE time_bucket(INTERVAL 5 SECOND, p) + INTERVAL 10 SECOND <= newest - INTERVAL 20 SECOND) AS late_20_seconds
 FROM m GROUP BY 1
 """
+
+
+def daily_earnings_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each day's arrivals change the vendor earnings per pickup date, late trips included.
+
+    Loads the days up to the last one together, as a first load does, and then the last day as a night's run.
+    """
+    arrivals = read_table(spark, tables_dir, "trip_arrivals")
+    totals, restatements = f"vendor_totals_{uuid.uuid4().hex[:8]}", work_dir(spark, "earnings-restatements")
+    last_day = F.lit(arrivals.agg(F.date_trunc("day", F.max("arrived_at"))).first()[0])
+    for days in (arrivals.where(F.col("arrived_at") < last_day), arrivals.where(F.col("arrived_at") >= last_day)):
+        fold_arrivals(spark, days, totals, restatements)
+    return read_restatements(spark, restatements)
+
+
+DAILY_EARNINGS_RESTATEMENT_SQL = """
+WITH days AS (
+  SELECT CAST(arrived_at AS DATE) AS load_date, CAST(tpep_pickup_datetime AS DATE) AS pickup_date, VendorID,
+         count(*) AS new_trips, sum(total_amount) AS new_earnings
+  FROM trip_arrivals WHERE arrived_at IS NOT NULL GROUP BY ALL)
+SELECT load_date, pickup_date, VendorID, new_trips, CAST(sum(new_trips) OVER so_far AS BIGINT) AS trips,
+       sum(new_earnings) OVER (PARTITION BY pickup_date, VendorID ORDER BY load_date
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS previous_earnings,
+       sum(new_earnings) OVER so_far AS TotalEarnings
+FROM days WINDOW so_far AS (PARTITION BY pickup_date, VendorID ORDER BY load_date)
+"""

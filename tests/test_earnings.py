@@ -7,6 +7,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from tidepool.jobs import trips
 from tidepool.plans.earnings import fold_arrivals, read_restatements
 from tidepool.session import work_dir
 
@@ -43,3 +44,13 @@ def test_nightly_runs_and_repeats_give_the_same_restatements(spark):
     assert report(spark, nightly[1]) == EXPECTED
     with pytest.raises(ValueError, match="only the latest day"):
         fold_arrivals(spark, arrivals, *nightly)
+
+
+def test_load_dates_do_not_depend_on_the_session_time_zone(spark, odd):
+    expected = sorted(map(str, trips.daily_earnings_restatement(spark, odd).select("load_date", "pickup_date", "new_trips", "trips").collect()))
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        found = trips.daily_earnings_restatement(spark, odd).select("load_date", "pickup_date", "new_trips", "trips").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert sorted(map(str, found)) == expected

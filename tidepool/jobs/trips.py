@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepool.functions.columns import utc_date
 from tidepool.operators import trips as ops
 from tidepool.plans.earnings import fold_arrivals, read_restatements
 from tidepool.session import read_table, work_dir
@@ -224,8 +225,9 @@ def daily_earnings_restatement(spark: SparkSession, tables_dir: str) -> DataFram
     """
     arrivals = read_table(spark, tables_dir, "trip_arrivals")
     totals, restatements = f"vendor_totals_{uuid.uuid4().hex[:8]}", work_dir(spark, "earnings-restatements")
-    last_day = F.lit(arrivals.agg(F.date_trunc("day", F.max("arrived_at"))).first()[0])
-    for days in (arrivals.where(F.col("arrived_at") < last_day), arrivals.where(F.col("arrived_at") >= last_day)):
+    day = utc_date("arrived_at")
+    last_day = F.lit(arrivals.agg(F.max(day)).first()[0]).cast("date")
+    for days in (arrivals.where(day < last_day), arrivals.where(day == last_day)):
         fold_arrivals(spark, days, totals, restatements)
     return read_restatements(spark, restatements)
 

@@ -27,6 +27,21 @@ def test_text_that_a_site_repeats_goes(spark):
     assert extract_text(pages.limit(0)).count() == 0
 
 
+def test_recurring_parts_of_articles_stay(spark):
+    """Made-up recipes: equal headings on every page, one page stored twice, and a menu that the site repeats."""
+    page = "<body><div>All our recipes</div>{}</body>"
+    recipe = "<article><h2>Ingredients</h2><table><tr><td>salt<td>dish {0}</table><h2>Method</h2><p>Cook dish {0} slowly.</p>{1}</article>"
+    rows = [(k, "http://r.example/p", page.format(recipe.format(k, "<ul class='tips'><li>Serve hot</ul>" if k == 0 else ""))) for k in range(8)]
+    rows.append((8, *rows[0][1:]))
+    plain = "<div class='story'><p>Tale {0} is told.</p></div><div class='hint'>{1}</div>"
+    rows += [(k, "http://s.example/p", page.format(plain.format(k % 10, "Rare" if k == 20 else ""))) for k in range(20, 30)]
+    rows += [(k, "http://s.example/p", rows[9][2]) for k in range(30, 60)]
+    found = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found[0] == found[8] == "Ingredients salt dish 0 Method Cook dish 0 slowly. Serve hot"
+    assert found[5] == "Ingredients salt dish 5 Method Cook dish 5 slowly."
+    assert found[20] == found[40] == "Tale 0 is told. Rare" and found[25] == "Tale 5 is told."
+
+
 def test_stages_keep_columns_and_clean_documents(spark, sf001):
     docs = read_table(spark, sf001, "documents")
     before = docs.count()

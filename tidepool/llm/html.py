@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
@@ -19,10 +20,11 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 INLINE = set(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
 )
-#: Elements that never hold the article's text.
-HIDDEN = set(
-    "head script style noscript template nav footer aside form button select option textarea input iframe object svg canvas dialog menu".split()
-)
+#: Elements whose text a browser doesn't show, and controls.
+UNSEEN = set("head script style noscript template button select option textarea input iframe object svg canvas".split())
+HEAD_PARTS = set("title meta link base script style noscript template".split())
+#: Elements that hold menus, forms and side matter.
+SIDE = set("nav footer aside form dialog menu".split())
 #: Words of a class, id or role that mark menus, adverts, notices, side matter and reader comments.
 MARKED = set(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer masthead menu modal nav navbar "
@@ -30,28 +32,51 @@ MARKED = set(
     "contentinfo search".split()
 )
 LANDMARKS = {"article", "main"}
+#: Elements that are judged together with the one they stand in, the second set only without a class.
+FLOW = set("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote figcaption caption thead tbody tfoot tr".split())
+GRIDS = set("ul ol dl table td th figure".split())
 NAME_PARTS = re.compile(r"[a-z]+")
 
 
+def is_side_matter(tag: str, names: dict[str, str], in_article: bool) -> bool:
+    """Whether tag, class, id or role mark an element as side matter."""
+    words = set(NAME_PARTS.findall(" ".join(names.values()).lower()))
+    return tag in SIDE or (tag == "header" and not in_article) or (bool(words & MARKED) and tag not in ("html", "body", *LANDMARKS))
+
+
+class Element(NamedTuple):
+    """An element that was opened: the place of the one around it, its branch of the style tree, and what it is."""
+
+    parent: int
+    branch: str
+    aside: bool
+    landmark: bool
+    unseen: bool
+
+
 class Blocks(HTMLParser):
-    """Text blocks of a page in order: ``(path, style, text, in_article)``, without those in hidden or marked elements."""
+    """A page's elements, and its visible text blocks in order: ``(element, style, text)``."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open = [("", "", False, False)]
+        self.elements = [Element(0, "", False, False, False)]
+        self.open = [("", 0)]
         self.texts: list[str] = []
         self.style: list[str] = []
-        self.found: list[tuple[str, str, str, bool]] = []
+        self.found: list[tuple[int, str, str]] = []
 
     def flush(self) -> None:
         text = " ".join("".join(self.texts).split())
-        _, path, hidden, landmark = self.open[-1]
-        if text and not hidden:
-            self.found.append((path, ",".join(self.style), text, landmark))
+        here = self.open[-1][1]
+        if text and not self.elements[here].unseen:
+            self.found.append((here, ",".join(self.style), text))
         self.texts, self.style = [], []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in INLINE and tag not in HIDDEN:
+        if self.open[-1][0] == "head" and tag not in HEAD_PARTS:
+            self.flush()
+            self.open.pop()
+        if tag in INLINE and tag not in UNSEEN:
             self.style.append(tag)
             return
         self.flush()
@@ -59,15 +84,17 @@ class Blocks(HTMLParser):
             return
         while self.open[-1][0] == "p" or (tag == self.open[-1][0] and tag in ("li", "dd", "dt", "tr", "td", "option")):
             self.open.pop()
-        _, path, hidden, landmark = self.open[-1]
+        parent = self.open[-1][1]
+        around = self.elements[parent]
         names = {n: v or "" for n, v in attrs if n in ("class", "id", "role")}
-        words = set(NAME_PARTS.findall(" ".join(names.values()).lower()))
-        landmark = landmark or tag in LANDMARKS or names.get("role") == "main"
-        hidden = hidden or tag in HIDDEN or (tag == "header" and not landmark) or (bool(words & MARKED) and tag not in ("html", "body", *LANDMARKS))
-        self.open.append((tag, f"{path}/{tag}.{names.get('class', '')}", hidden, landmark))
+        landmark = around.landmark or tag in LANDMARKS or names.get("role") == "main"
+        joined = tag in FLOW or (tag in GRIDS and not names.get("class"))
+        branch = around.branch if joined else f"{around.branch}/{tag}.{names.get('class', '')}"
+        self.open.append((tag, len(self.elements)))
+        self.elements.append(Element(parent, branch, around.aside or is_side_matter(tag, names, landmark), landmark, around.unseen or tag in UNSEEN))
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in INLINE:
+        if tag in INLINE and tag not in UNSEEN:
             return
         self.flush()
         for depth in range(len(self.open) - 1, 0, -1):
@@ -83,13 +110,20 @@ class Blocks(HTMLParser):
         self.texts.append(data)
 
 
-def page_blocks(html: str | None) -> list[tuple[str, str, str, bool]]:
-    """Blocks of the article if the page marks one, or else of the whole page."""
-    parser = Blocks()
-    parser.feed(html or "")
-    parser.close()
-    parser.flush()
-    return [b for b in parser.found if b[3]] or parser.found
+def read_page(html: str | None) -> Blocks:
+    """The parsed page."""
+    page = Blocks()
+    page.feed(html or "")
+    page.close()
+    page.flush()
+    return page
+
+
+def story_blocks(page: Blocks) -> tuple[list[tuple[int, str, str]], bool]:
+    """The blocks outside side matter, and whether they are those of a marked article."""
+    blocks = [b for b in page.found if not page.elements[b[0]].aside]
+    article = [b for b in blocks if page.elements[b[0]].landmark]
+    return article or blocks, bool(article)
 
 
 def branch_key(path: str) -> int:
@@ -97,23 +131,28 @@ def branch_key(path: str) -> int:
 
 
 def branch_features(pages: DataFrame) -> DataFrame:
-    """``host, branch, kind, feature, n``: pages of a site on which a branch has a presentation style or a text."""
+    """``host, branch, kind, feature, n``: a site's different pages on which a branch has a presentation style (0) or a text (1).
+
+    Kind 2 has the number of the site's pages. Identical pages count once.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "html"):
-            seen: Counter = Counter()
+            seen = set()
             for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist(), strict=True):
-                blocks = page_blocks(html)
-                seen.update({(host, branch_key(path), kind, branch_key(feature)) for path, style, text, _ in blocks for kind, feature in ((0, style), (1, text))})
-                seen.update({(host, branch_key(path), 2, 0) for path, _, _, _ in blocks})
-            columns = zip(*((*key, n) for key, n in seen.items()), strict=True) if seen else [[]] * 5
+                page, digest = read_page(html), branch_key(html)
+                seen.add((host, 0, 2, 0, digest))
+                for k, style, text in page.found:
+                    branch = branch_key(page.elements[k].branch)
+                    seen |= {(host, branch, 0, branch_key(style), digest), (host, branch, 1, branch_key(text), digest)}
+            columns = zip(*seen, strict=True) if seen else [[]] * 5
             types = (pa.string(), pa.int64(), pa.int32(), pa.int64(), pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(list(c), t) for c, t in zip(columns, types, strict=True)], ["host", "branch", "kind", "feature", "n"]
+                [pa.array(list(c), t) for c, t in zip(columns, types, strict=True)], ["host", "branch", "kind", "feature", "page"]
             )
 
-    rows = pages.select("host", "html").mapInArrow(count, "host string, branch long, kind int, feature long, n long")
-    return rows.groupBy("host", "branch", "kind", "feature").agg(F.sum("n").alias("n"))
+    rows = pages.select("host", "html").mapInArrow(count, "host string, branch long, kind int, feature long, page long")
+    return rows.distinct().groupBy("host", "branch", "kind", "feature").agg(F.count("*").alias("n"))
 
 
 def branch_importance(pages: DataFrame, content_share: float = 0.9) -> DataFrame:
@@ -121,39 +160,51 @@ def branch_importance(pages: DataFrame, content_share: float = 0.9) -> DataFrame
 
     A text that all of a site's pages share has full entropy and tells nothing; a
     text of one page has none and is content. A branch that looks different from
-    page to page is likelier to be content, too. On a site's only page all counts.
+    page to page is likelier to be content, too. Entropy is measured against the
+    site's pages and one more, so that two or three pages prove little.
     """
+
+    def entropy(kind: int):
+        n = F.when(F.col("kind") == kind, F.col("n"))
+        return F.sum(n * F.ln("n")) / F.sum(n)
+
     sums = branch_features(pages).groupBy("host", "branch").agg(
-        F.max(F.when(F.col("kind") == 2, F.col("n"))).alias("pages"),
-        (F.sum(F.when(F.col("kind") == 1, F.col("n") * F.ln("n"))) / F.sum(F.when(F.col("kind") == 1, F.col("n")))).alias("shared"),
-        (F.sum(F.when(F.col("kind") == 0, F.col("n") * F.ln("n"))) / F.sum(F.when(F.col("kind") == 0, F.col("n")))).alias("alike"),
+        F.max(F.when(F.col("kind") == 2, F.col("n"))).alias("pages"), entropy(1).alias("shared"), entropy(0).alias("alike")
     )
-    spread = F.ln("pages")
-    value = F.when(F.col("pages") == 1, 1.0).otherwise(
-        content_share * (1 - F.col("shared") / spread) + (1 - content_share) * (1 - F.least(F.lit(1.0), F.col("alike") / spread))
+    sites = sums.groupBy("host").agg(
+        F.max("pages").alias("pages"), F.collect_list(F.when(F.col("pages").isNull(), F.struct("branch", "shared", "alike"))).alias("branches")
     )
-    entries = sums.select("host", F.struct("branch", value.alias("importance")).alias("entry"))
-    return entries.groupBy("host").agg(F.map_from_entries(F.collect_list("entry")).alias("importance"))
+    spread = F.ln(F.col("pages") + 1)
+
+    def entry(b):
+        return F.struct(b.branch, (content_share * (1 - b.shared / spread) + (1 - content_share) * (1 - b.alike / spread)).alias("importance"))
+
+    return sites.select("host", F.map_from_entries(F.transform("branches", entry)).alias("importance"))
 
 
 def main_text(html: str | None, importance: dict[int, float] | None, least: float = 0.3) -> str:
-    """A page's text without the branches whose importance is below ``least`` of that of its largest branch."""
-    blocks = page_blocks(html)
-    if not blocks:
-        return ""
-    sizes: Counter = Counter()
-    for path, _, text, _ in blocks:
-        sizes[branch_key(path)] += len(text)
+    """A page's text without side matter and without what its site repeats.
+
+    Branches go when their importance is below ``least`` of that of the branch
+    with the most content. A marked article stays whole, with its recurring
+    headings, lists and table cells.
+    """
+    page = read_page(html)
+    blocks, marked = story_blocks(page)
     known = importance or {}
-    bar = least * known.get(max(sizes, key=lambda k: (sizes[k], k)), 1.0)
-    return " ".join(text for path, _, text, _ in blocks if known.get(branch_key(path), 1.0) >= bar)
+    values = [known.get(branch_key(page.elements[k].branch), 1.0) for k, _, _ in blocks]
+    content: Counter = Counter()
+    for (k, _, text), value in zip(blocks, values, strict=True):
+        content[page.elements[k].branch, value] += len(text) * value
+    bar = least * max(content, key=lambda b: (content[b], b))[1] if content else 0
+    return " ".join(text for (_, _, text), value in zip(blocks, values, strict=True) if marked or value >= bar)
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """One row per page: ``page_id, url, text, n_chars``.
 
-    The text is that of the article, or of the body where no article is marked,
-    without menus, forms, adverts, notices and the site's repeated branches.
+    The text is that of the marked article, or else of the body without the site's repeated branches; menus, forms, adverts,
+    notices and reader comments are left out.
     White space in a block becomes one space, and blocks are joined by one. A
     null or empty page gives an empty text; pages without a URL form one site.
     """

@@ -42,6 +42,21 @@ def test_recurring_parts_of_articles_stay(spark):
     assert found[20] == found[40] == "Tale 0 is told. Rare" and found[25] == "Tale 5 is told."
 
 
+def test_names_do_not_hide_the_story():
+    """Made-up pages whose layouts and headings are named like side matter."""
+    story = "A long story about what happened on this page only."
+    for page in (
+        f"<div class='layout has-sidebar'><article>{story}</article></div><footer>f</footer>",
+        f"<form><nav>menu</nav><article>{story}</article><footer>{story * 3}</footer></form>",
+        f"<div class='widget'>{story}</div><aside><article>teaser</article></aside>",
+        f"<head><title>t</title><form><p>{story}</form>",
+    ):
+        assert main_text(page, None) == story
+    named = "<article><h2 id='search-results'>Results</h2><section id='related-work'>Others</section><div class='comments'>me too</div></article>"
+    assert main_text(named, None) == "Results Others"
+    assert main_text(f"<div>{story}</div><article>one</article><article>two</article>", None).startswith(story)
+
+
 def test_stages_keep_columns_and_clean_documents(spark, sf001):
     docs = read_table(spark, sf001, "documents")
     before = docs.count()

@@ -23,25 +23,43 @@ INLINE = set(
 #: Elements whose text a browser doesn't show, and controls.
 UNSEEN = set("head script style noscript template button select option textarea input iframe object svg canvas".split())
 HEAD_PARTS = set("title meta link base script style noscript template".split())
-#: Elements that hold menus, forms and side matter.
-SIDE = set("nav footer aside form dialog menu".split())
-#: Words of a class, id or role that mark menus, adverts, notices, side matter and reader comments.
-MARKED = set(
-    "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer masthead menu modal nav navbar "
-    "navigation newsletter notice popup promo related share sharing sidebar social sponsor sponsored subscribe toolbar widget complementary "
-    "contentinfo search".split()
+#: Elements and words of a class, id or role for menus, side matter, adverts and reader comments. Their text often differs from page to page.
+SIDE = set("nav footer aside dialog menu".split())
+FOREIGN = set(
+    "ad ads advert advertisement breadcrumb breadcrumbs comment comments nav navbar navigation newsletter promo related share sharing social "
+    "sponsor sponsored subscribe complementary contentinfo".split()
 )
+#: Words for a site's furniture, which also name layouts and parts of articles.
+FURNITURE = set("banner consent cookie cookies footer masthead menu modal notice popup sidebar toolbar widget search".split())
+#: A name such as has-sidebar tells what a layout has, not what it is.
+STATES = set("has with no without hide show".split())
 LANDMARKS = {"article", "main"}
 #: Elements that are judged together with the one they stand in, the second set only without a class.
 FLOW = set("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote figcaption caption thead tbody tfoot tr".split())
 GRIDS = set("ul ol dl table td th figure".split())
 NAME_PARTS = re.compile(r"[a-z]+")
+#: What an element's name says: nothing, furniture if the site repeats it, side matter unless it is most of the page, or side matter.
+PLAIN, JUDGED, MINOR, ASIDE = range(4)
 
 
-def is_side_matter(tag: str, names: dict[str, str], in_article: bool) -> bool:
-    """Whether tag, class, id or role mark an element as side matter."""
-    words = set(NAME_PARTS.findall(" ".join(names.values()).lower()))
-    return tag in SIDE or (tag == "header" and not in_article) or (bool(words & MARKED) and tag not in ("html", "body", *LANDMARKS))
+def last_words(names: str) -> set[str]:
+    """The last word of each name, which tells what the element is: ``comments`` of post-comments, ``work`` of related-work."""
+    parts = [NAME_PARTS.findall(name) for name in names.lower().split()]
+    return {words[-1] for words in parts if words and words[0] not in STATES}
+
+
+def element_kind(tag: str, names: dict[str, str], in_article: bool) -> int:
+    """What tag, class, id and role say about an element. In an article, ids are anchors made from headings and say nothing."""
+    if tag in SIDE or (tag == "header" and not in_article):
+        return ASIDE
+    if tag == "form":
+        return MINOR
+    if tag in FLOW or tag in LANDMARKS or tag in ("html", "body"):
+        return PLAIN
+    words = last_words(" ".join(v for n, v in names.items() if n != "id" or not in_article))
+    if words & FOREIGN:
+        return ASIDE
+    return (JUDGED if in_article else MINOR) if words & FURNITURE else PLAIN
 
 
 class Element(NamedTuple):
@@ -49,7 +67,7 @@ class Element(NamedTuple):
 
     parent: int
     branch: str
-    aside: bool
+    kind: int
     landmark: bool
     unseen: bool
 
@@ -59,7 +77,7 @@ class Blocks(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.elements = [Element(0, "", False, False, False)]
+        self.elements = [Element(0, "", PLAIN, False, False)]
         self.open = [("", 0)]
         self.texts: list[str] = []
         self.style: list[str] = []
@@ -91,7 +109,7 @@ class Blocks(HTMLParser):
         joined = tag in FLOW or (tag in GRIDS and not names.get("class"))
         branch = around.branch if joined else f"{around.branch}/{tag}.{names.get('class', '')}"
         self.open.append((tag, len(self.elements)))
-        self.elements.append(Element(parent, branch, around.aside or is_side_matter(tag, names, landmark), landmark, around.unseen or tag in UNSEEN))
+        self.elements.append(Element(parent, branch, element_kind(tag, names, landmark), landmark, around.unseen or tag in UNSEEN))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in INLINE and tag not in UNSEEN:
@@ -119,11 +137,43 @@ def read_page(html: str | None) -> Blocks:
     return page
 
 
+def text_sizes(page: Blocks, blocks: list[tuple[int, str, str]]) -> list[int]:
+    """Characters of ``blocks`` in each element, those of inner elements included."""
+    sizes = [0] * len(page.elements)
+    for k, _, text in blocks:
+        sizes[k] += len(text)
+    for k in range(len(sizes) - 1, 0, -1):
+        sizes[page.elements[k].parent] += sizes[k]
+    return sizes
+
+
 def story_blocks(page: Blocks) -> tuple[list[tuple[int, str, str]], bool]:
-    """The blocks outside side matter, and whether they are those of a marked article."""
-    blocks = [b for b in page.found if not page.elements[b[0]].aside]
-    article = [b for b in blocks if page.elements[b[0]].landmark]
-    return article or blocks, bool(article)
+    """The blocks outside side matter, and whether they are those of a marked article.
+
+    A marked article counts when it holds half of that text at least; teasers
+    beside a story don't. Without one, side matter that holds most of the
+    page's text, or the largest article along with it, is no side matter.
+    """
+    elements, sizes = page.elements, text_sizes(page, page.found)
+    outer = [k for k, e in enumerate(elements) if e.landmark and not elements[e.parent].landmark]
+    large = {k for k, size in enumerate(sizes) if 2 * size > sizes[0]}
+    spared = {k for k in large if elements[k].kind == MINOR}
+    for last in (False, True):
+        aside = [False] * len(elements)
+        for k, e in enumerate(elements):
+            aside[k] = aside[e.parent] or (e.kind >= MINOR and k not in spared)
+        blocks = [b for b in page.found if not aside[b[0]]]
+        left = text_sizes(page, blocks)
+        if left[0] and 2 * max((left[k] for k in outer), default=0) >= left[0]:
+            return [b for b in blocks if elements[b[0]].landmark], True
+        if last:
+            break
+        around, k = set(), max(outer, key=sizes.__getitem__, default=0)
+        while k:
+            k = elements[k].parent
+            around |= {k} if elements[k].kind >= MINOR else set()
+        spared |= around if around & large else large
+    return blocks, False
 
 
 def branch_key(path: str) -> int:
@@ -186,24 +236,28 @@ def main_text(html: str | None, importance: dict[int, float] | None, least: floa
     """A page's text without side matter and without what its site repeats.
 
     Branches go when their importance is below ``least`` of that of the branch
-    with the most content. A marked article stays whole, with its recurring
-    headings, lists and table cells.
+    with the most content. In a marked article only those named like a site's
+    furniture are judged; recurring headings, lists and table cells stay.
     """
     page = read_page(html)
     blocks, marked = story_blocks(page)
     known = importance or {}
+    judged = [not marked] * len(page.elements)
+    for k, e in enumerate(page.elements):
+        judged[k] = judged[e.parent] or e.kind == JUDGED
     values = [known.get(branch_key(page.elements[k].branch), 1.0) for k, _, _ in blocks]
     content: Counter = Counter()
     for (k, _, text), value in zip(blocks, values, strict=True):
         content[page.elements[k].branch, value] += len(text) * value
     bar = least * max(content, key=lambda b: (content[b], b))[1] if content else 0
-    return " ".join(text for (_, _, text), value in zip(blocks, values, strict=True) if marked or value >= bar)
+    return " ".join(text for (k, _, text), value in zip(blocks, values, strict=True) if not judged[k] or value >= bar)
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """One row per page: ``page_id, url, text, n_chars``.
 
-    The text is that of the marked article, or else of the body without the site's repeated branches; menus, forms, adverts,
+    The text is that of the marked article if it is most of the page's story, or
+    else of the body without the site's repeated branches; menus, forms, adverts,
     notices and reader comments are left out.
     White space in a block becomes one space, and blocks are joined by one. A
     null or empty page gives an empty text; pages without a URL form one site.

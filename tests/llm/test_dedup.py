@@ -67,14 +67,29 @@ def test_repeated_passages_match_a_scan(spark, odd_docs, no_docs):
     frame = spark.createDataFrame(docs, "doc_id long, text string")
     found = drop_repeated_passages(frame, window=10, phrase=4, shard_docs=32)
     assert {r.doc_id: tuple(r)[1:] for r in found.collect()} == expected
-    odd = {r.doc_id: r for r in drop_repeated_passages(odd_docs).collect()}
+    rows = drop_repeated_passages(odd_docs).collect()
+    odd = {r.doc_id: r for r in rows}
     assert odd[2].n_removed == odd[2].n_words and odd[10].text == "and more" and odd[3].text == ""
-    assert odd[8].n_removed == 0
+    assert sorted(r.n_removed for r in rows if r.doc_id == 8) == [0, 29_999 + len(SENTENCE.split())]
     long = spark.createDataFrame([(1, "word " * 30_000), (2, "x")], "doc_id long, text string")
     assert {r.doc_id: r.n_removed for r in drop_repeated_passages(long).collect()} == {1: 29_999, 2: 0}
     assert drop_repeated_passages(no_docs).count() == 0
 
 
+def test_passages_of_rows_that_share_an_id(spark):
+    """Made-up rows as after a load that ran twice."""
+
+    def removed(*rows):
+        found = drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+        return sorted((r.doc_id, r.n_removed) for r in found)
+
+    size, other = len(SENTENCE.split()), " ".join(f"w{k}" for k in range(30))
+    assert removed((8, SENTENCE), (8, SENTENCE), (9, SENTENCE), (10, SENTENCE)) == [(8, 0), (8, size), (9, size), (10, size)]
+    assert removed((1, SENTENCE), (1, SENTENCE)) == [(1, 0), (1, size)]
+    assert removed((-5, f"{SENTENCE} x"), (-5, f"y {SENTENCE}"), (2**62, other), (2**62, SENTENCE)) == [(-5, 0), (-5, size), (2**62, 0), (2**62, size)]
+    assert removed((1, "short"), (1, "short"), (1, None), (1, None)) == [(1, 0)] * 4
+
+
 def test_repeated_lines_match_a_scan(spark, odd_docs, no_docs):
     docs = random_texts(2, 150)
     earlier, expected = [], {}

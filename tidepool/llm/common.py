@@ -51,16 +51,16 @@ def raw_texts(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:
     return pc.fill_null(batch.column(column).cast(pa.binary()), b"").to_pylist()
 
 
-def packed_texts(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the compressed bytes ``z`` of each text, for steps that move whole texts between tasks."""
+def packed_texts(docs: DataFrame, *numbers: str) -> DataFrame:
+    """``doc_id``, the compressed bytes ``z`` of each text and the long columns ``numbers``, for steps that move whole texts between tasks."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compress = zstandard.ZstdCompressor(level=3).compress
         for batch in small_batches(batches, "text"):
             packed = pa.array([compress(text) for text in raw_texts(batch)], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), packed], ["doc_id", "z"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), packed, *map(batch.column, numbers)], ["doc_id", "z", *numbers])
 
-    return docs.select("doc_id", "text").mapInArrow(pack, "doc_id long, z binary")
+    return docs.select("doc_id", "text", *numbers).mapInArrow(pack, ", ".join(["doc_id long, z binary", *(f"{c} long" for c in numbers)]))
 
 
 def unpacked(packed: bytes) -> bytes:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 
 import ahocorasick
@@ -19,6 +19,8 @@ from tidepool.session import read_table
 #: Words of the phrases that stand for a passage, and neighbouring ids whose documents share an automaton.
 PHRASE = 8
 SHARD_DOCS = 512
+#: Bits of a text's digest that examples carry, to tell texts with one id apart.
+TAG = 0x7FFF
 
 
 def sliding(values: np.ndarray, size: int, best: np.ufunc) -> np.ndarray:
@@ -48,7 +50,7 @@ def chosen_phrases(hashes: np.ndarray, window: int, phrase: int) -> tuple[np.nda
 
 
 def recurring_phrases(docs: DataFrame, window: int, phrase: int, shard_docs: int) -> DataFrame:
-    """``shard, doc_id, at``: in each shard one example of every phrase that occurs at two places or more, anywhere."""
+    """``shard, doc_id, tag, at``: in each shard one example of every phrase that occurs at two places or more, anywhere."""
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text", 16 << 20):
@@ -57,23 +59,26 @@ def recurring_phrases(docs: DataFrame, window: int, phrase: int, shard_docs: int
                 found = chosen_phrases(word_hashes(text.split()), window, phrase)
                 starts.append(found[0])
                 grams.append(found[1])
-            doc = np.repeat(ids, [len(s) for s in starts])
+            counts = [len(s) for s in starts]
+            doc, tag = np.repeat(ids, counts), np.repeat((batch.column("digest").to_numpy() & TAG).astype(np.int16), counts)
             gram, at = np.concatenate(grams).view(np.int64), np.concatenate(starts).astype(np.int32)
             order = np.lexsort((doc // shard_docs, gram))
             near = np.diff(gram[order], prepend=gram[order][:1] + 1) == 0
             near &= np.diff(doc[order] // shard_docs, prepend=-1) == 0
             # Two examples from a shard are enough to show that a phrase recurs.
             keep = order[~(near & np.concatenate([[False], near[:-1]]))]
-            yield pa.RecordBatch.from_arrays([pa.array(gram[keep]), pa.array(doc[keep]), pa.array(at[keep])], ["gram", "doc_id", "at"])
+            yield pa.RecordBatch.from_arrays([pa.array(x[keep]) for x in (gram, doc, tag, at)], ["gram", "doc_id", "tag", "at"])
 
-    rows = docs.mapInArrow(choose, "gram long, doc_id long, at int")
+    rows = docs.mapInArrow(choose, "gram long, doc_id long, tag short, at int")
     places = F.count("*").over(Window.partitionBy("gram"))
     shard = F.floor(F.col("doc_id") / shard_docs).alias("shard")
-    return rows.withColumn("n", places).where("n > 1").select(shard, "doc_id", "at")
+    return rows.withColumn("n", places).where("n > 1").select(shard, "doc_id", "tag", "at")
 
 
 def covered_windows(texts: list[list[bytes]], examples: list[tuple[int, int]], window: int, phrase: int) -> list[np.ndarray]:
     """Per text, the starts of windows that hold one of the example phrases, located by an Aho-Corasick automaton."""
+    if not examples:
+        return [np.empty(0, np.int64)] * len(texts)
     automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
     for doc, at in examples:
         automaton.add_word(f" {b' '.join(texts[doc][at : at + phrase]).decode('latin-1')} ")
@@ -95,31 +100,38 @@ def covered_windows(texts: list[list[bytes]], examples: list[tuple[int, int]], w
 
 
 def repeated_windows(texts: DataFrame, phrases: DataFrame, window: int, phrase: int, shard_docs: int) -> DataFrame:
-    """Windows that may recur: ``words, doc_id, at`` for each, and one row per document with all starts as ``runs``.
+    """Windows that may recur: ``words, doc_id, at`` for each, and one row per text with its ``digest``, ``base`` and all starts as ``runs``.
 
     Every shard of documents gets an automaton of the recurring phrases known to
     occur in it, so each document is read once however many phrases there are.
+    Different texts with one id are numbered through in the order of their
+    digests: ``at`` goes on where the text before ended, and ``base`` is a text's first word.
     """
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, ids, packed, examples = None, [], [], []
+        shard, packed, examples = None, {}, []
 
         def search() -> Iterator[pa.RecordBatch]:
             if not examples:
                 return
-            rows_of = Counter(ids)
-            row_of = {doc_id: k for k, doc_id in enumerate(ids) if rows_of[doc_id] == 1}
-            texts = [unpacked(z).split() for z in packed]
-            known = [(row_of[d], at) for d, at in examples if d in row_of and at + phrase <= len(texts[row_of[d]])]
-            for doc_id, words, starts in zip(ids, texts, covered_windows(texts, known, window, phrase), strict=True):
-                if len(starts) and doc_id in row_of:
+            keys = sorted(packed)
+            texts = [unpacked(packed[key]).split() for key in keys]
+            tagged, ends = defaultdict(list), defaultdict(int)
+            for k, (doc_id, digest) in enumerate(keys):
+                tagged[doc_id, digest & TAG].append(k)
+            known = [(k, at) for d, tag, at in examples for k in tagged[d, tag] if at + phrase <= len(texts[k])]
+            for (doc_id, digest), words, starts in zip(keys, texts, covered_windows(texts, known, window, phrase), strict=True):
+                base = ends[doc_id]
+                ends[doc_id] += len(words)
+                if len(starts):
                     hashes = window_hashes(word_hashes(words), window)[starts].view(np.int64)
                     edges = np.flatnonzero(np.diff(starts, prepend=-2, append=starts[-1] + 2) != 1)
                     runs = np.column_stack([starts[edges[:-1]], starts[edges[1:] - 1] + 1]).astype("<i4").tobytes()
+                    rest = [None] * (len(starts) - 1)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(hashes), pa.array(np.full(len(starts), doc_id)), pa.array(starts.astype(np.int32)),
-                         pa.array([runs] + [None] * (len(starts) - 1), pa.binary())],
-                        ["words", "doc_id", "at", "runs"],
+                        [pa.array(hashes), pa.array(np.full(len(starts), doc_id)), pa.array(starts + base, pa.int32()),
+                         pa.array([digest, *rest], pa.int64()), pa.array([base, *rest], pa.int32()), pa.array([runs, *rest], pa.binary())],
+                        ["words", "doc_id", "at", "digest", "base", "runs"],
                     )
 
         def merged(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,23 +140,24 @@ def repeated_windows(texts: DataFrame, phrases: DataFrame, window: int, phrase:
                 yield from pa.Table.from_batches(held).combine_chunks().to_batches(max_chunksize=1 << 17)
 
         for batch in batches:
-            for here, doc_id, at, z in zip(*(batch.column(c).to_pylist() for c in ("shard", "doc_id", "at", "z")), strict=True):
+            columns = (batch.column(c).to_pylist() for c in ("shard", "doc_id", "tag", "at", "digest", "z"))
+            for here, doc_id, tag, at, digest, z in zip(*columns, strict=True):
                 if here != shard:
                     yield from merged(search())
-                    shard, ids, packed, examples = here, [], [], []
+                    shard, packed, examples = here, {}, []
                 if z is None:
-                    examples.append((doc_id, at))
+                    examples.append((doc_id, tag, at))
                 else:
-                    ids.append(doc_id)
-                    packed.append(z)
+                    packed[doc_id, digest] = z
         yield from merged(search())
 
     shard = F.floor(F.col("doc_id") / shard_docs).alias("shard")
-    rows = texts.select(shard, "doc_id", F.lit(None).cast("int").alias("at"), "z").unionByName(
-        phrases.select("shard", "doc_id", "at", F.lit(None).cast("binary").alias("z"))
+    none = F.lit(None)
+    rows = texts.select(shard, "doc_id", none.cast("short").alias("tag"), none.cast("int").alias("at"), "digest", "z").unionByName(
+        phrases.select("shard", "doc_id", "tag", "at", none.cast("long").alias("digest"), none.cast("binary").alias("z"))
     )
     grouped = rows.repartition("shard").sortWithinPartitions("shard")
-    return grouped.mapInArrow(locate, "words long, doc_id long, at int, runs binary")
+    return grouped.mapInArrow(locate, "words long, doc_id long, at int, digest long, base int, runs binary")
 
 
 def covered_words(count: int, starts: np.ndarray, window: int) -> np.ndarray:
@@ -162,28 +175,33 @@ def drop_repeated_passages(
 
     Words are split at ASCII white space. A word goes when it lies in a run of
     ``window`` words that also starts earlier, in a document with a smaller id
-    or further up in its own. Runs are judged on the input. Texts shorter than
-    the window stay whole, and so do rows that share an id; a null text has no
-    words. Rows without an id are left out.
+    or further up in its own. Rows that share an id count as one after the
+    other, in a fixed order of their texts. Runs are judged on the input. Texts
+    shorter than the window stay whole; a null text has no words. Rows without
+    an id are left out.
     """
-    rows = id_and_text(docs, id_col, text_col)
-    texts = packed_texts(rows)
+    rows = id_and_text(docs, id_col, text_col).withColumn("digest", F.xxhash64("text"))
+    texts = packed_texts(rows, "digest")
     phrases = written(recurring_phrases(rows, window, phrase, shard_docs), "phrases")
     windows = written(repeated_windows(texts, phrases, window, phrase, shard_docs), "windows")
     firsts = windows.select("words", place("at").alias("place")).groupBy("words").agg(F.min("place").alias("place"))
     stay = firsts.select(*placed("place", "at")).groupBy("doc_id").agg(F.collect_list("at").alias("firsts"))
-    runs = windows.where("runs is not null").groupBy("doc_id").agg(F.first("runs").alias("runs"))
+    runs = windows.where("runs is not null").select("doc_id", "digest", "base", "runs")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "z", 1 << 20):
             counts, removed, kept = [], [], []
-            for z, runs, firsts in zip(*(batch.column(c).to_pylist() for c in ("z", "runs", "firsts")), strict=True):
+            columns = (batch.column(c).to_pylist() for c in ("z", "copy", "base", "runs", "firsts"))
+            for z, copy, base, runs, firsts in zip(*columns, strict=True):
                 words = unpacked(z).split()
                 repeated = np.zeros(len(words) + 1, bool)
                 for start, end in np.frombuffer(runs or b"", "<i4").reshape(-1, 2):
                     repeated[start:end] = True
-                repeated[np.array(firsts or [], np.int64)] = False
+                own = np.array(firsts or [], np.int64) - (base or 0)
+                repeated[own[(own >= 0) & (own < len(words))]] = False
                 gone = covered_words(len(words), np.flatnonzero(repeated), window)
+                if copy > 1 and len(words) >= window:
+                    gone[:] = True
                 counts.append(len(words))
                 removed.append(int(gone.sum()))
                 left = words if not removed[-1] else [words[k] for k in np.flatnonzero(~gone)]
@@ -191,7 +209,11 @@ def drop_repeated_passages(
             columns = [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "n_removed", "text"])
 
-    joined = texts.join(runs.join(stay, "doc_id", "left"), "doc_id", "left").select("doc_id", "z", "runs", "firsts")
+    same = Window.partitionBy("doc_id", "digest").orderBy("doc_id", "digest")
+    found = runs.join(stay, "doc_id", "left")
+    joined = texts.withColumn("copy", F.row_number().over(same)).join(found, ["doc_id", "digest"], "left").select(
+        "doc_id", "z", "copy", "base", "runs", "firsts"
+    )
     return joined.mapInArrow(cut, "doc_id long, n_words long, n_removed long, text string")
 
 

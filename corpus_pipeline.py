@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidepool.llm.common import written
 from tidepool.llm.decontaminate import without_passages
@@ -24,16 +25,31 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     return with_known_language(docs)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number ``_row`` of its own for every row, since ids may repeat; stored, so that the numbers hold."""
+    return written(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
+def first_of_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """Of the rows in each of ``groups(_row, group)`` keep the one with the smallest id, and of equal ids the first; rows without an id stay."""
+    ids = rows.select("_row", F.col("doc_id").cast("long").alias("id"))
+    firsts = groups.join(ids, "_row").groupBy("group").agg(F.min(F.struct("id", "_row")).alias("first"))
+    kept = written(firsts.select("first._row").unionByName(ids.where("id is null").select("_row")), "kept-rows")
+    return rows.join(kept, "_row", "left_semi").drop("_row")
+
+
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of documents with equal text keep the one with the smallest id; documents without an id stay."""
-    copies = written(exact_duplicates(docs).where("not kept").select("doc_id"), "copies")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs)
+    ids = rows.where(F.col("doc_id").cast("long").isNotNull())
+    return first_of_groups(rows, exact_duplicates(ids, "_row").select(F.col("doc_id").alias("_row"), F.col("keep_id").alias("group")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of each group linked by SimHash keep the document with the smallest id; documents without an id stay."""
-    copies = written(simhash_groups(docs).where("doc_id <> component_id").select("doc_id"), "near-copies")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs)
+    ids = rows.where(F.col("doc_id").cast("long").isNotNull())
+    return first_of_groups(rows, simhash_groups(ids, "_row").select(F.col("doc_id").alias("_row"), F.col("component_id").alias("group")))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,31 +26,49 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     return with_known_language(docs)
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a number ``_row`` of its own for every row, since ids may repeat; stored, so that the numbers hold."""
-    return written(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a number of its own for every row, since ids may repeat, and the name of that column.
 
+    The number is a row's place in its file, counted from a start that the
+    file's path gives, so every read finds the same one. Two files' numbers can
+    only meet by a chance of about one in a thousand among 100,000 large files.
+    Rows that don't come straight from files are stored first.
+    """
+    name = "_row"
+    while name in docs.columns:
+        name += "_"
+    try:
+        file = docs.metadataColumn("_metadata")
+        start = F.shiftrightunsigned(F.xxhash64(file["file_path"]), 2)
+        return docs.withColumn(name, start + file["row_index"]), name
+    except AnalysisException:
+        return numbered(written(docs, "documents"))
 
-def first_of_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    """Of the rows in each of ``groups(_row, group)`` keep the one with the smallest id, and of equal ids the first; rows without an id stay."""
-    ids = rows.select("_row", F.col("doc_id").cast("long").alias("id"))
-    firsts = groups.join(ids, "_row").groupBy("group").agg(F.min(F.struct("id", "_row")).alias("first"))
-    kept = written(firsts.select("first._row").unionByName(ids.where("id is null").select("_row")), "kept-rows")
-    return rows.join(kept, "_row", "left_semi").drop("_row")
+
+def first_of_groups(rows: DataFrame, row: str, groups: DataFrame) -> DataFrame:
+    """Of the rows in each of ``groups(row, group)`` keep the one with the smallest id, and of equal ids the first; rows without an id stay.
+
+    Whole documents move once, whatever the number of rows that stay: their
+    numbers alone are held in memory, and nothing is sorted.
+    """
+    ids = rows.select(F.col(row).alias("row"), F.col("doc_id").cast("long").alias("id"))
+    firsts = groups.join(ids, "row").groupBy("group").agg(F.min(F.struct("id", "row")).alias("first"))
+    kept = written(firsts.select("first.row").unionByName(ids.where("id is null").select("row")), "kept-rows")
+    return rows.join(kept.withColumnRenamed("row", row).hint("shuffle_hash"), row, "left_semi").drop(row)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of documents with equal text keep the one with the smallest id; documents without an id stay."""
-    rows = numbered(docs)
-    ids = rows.where(F.col("doc_id").cast("long").isNotNull())
-    return first_of_groups(rows, exact_duplicates(ids, "_row").select(F.col("doc_id").alias("_row"), F.col("keep_id").alias("group")))
+    rows, row = numbered(docs)
+    groups = exact_duplicates(rows.where(F.col("doc_id").cast("long").isNotNull()), row)
+    return first_of_groups(rows, row, groups.select(F.col("doc_id").alias("row"), F.col("keep_id").alias("group")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of each group linked by SimHash keep the document with the smallest id; documents without an id stay."""
-    rows = numbered(docs)
-    ids = rows.where(F.col("doc_id").cast("long").isNotNull())
-    return first_of_groups(rows, simhash_groups(ids, "_row").select(F.col("doc_id").alias("_row"), F.col("component_id").alias("group")))
+    rows, row = numbered(docs)
+    groups = simhash_groups(rows.where(F.col("doc_id").cast("long").isNotNull()), row)
+    return first_of_groups(rows, row, groups.select(F.col("doc_id").alias("row"), F.col("component_id").alias("group")))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -71,11 +71,13 @@ def test_one_of_each_copy_stays_where_ids_repeat(spark, sf001):
     """Made-up rows as after a load that ran twice."""
     one, two, three = (" ".join(f"{letter}{k}" for k in range(40)) for letter in "abc")
     rows = [(7, one), (3, one), (7, two), (5, three), (5, three), (None, one)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, _row string")
     for stage in (corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies):
         left = {(r.doc_id, r.text) for r in stage(spark, docs, sf001).collect()}
         assert left == {(3, one), (7, two), (5, three), (None, one)}
-        assert stage(spark, docs, sf001).count() == 4
+        for rows in (docs, corpus_pipeline.written(docs, "copies")):
+            assert stage(spark, rows, sf001).count() == 4
+            assert stage(spark, rows, sf001).columns == docs.columns
 
 
 def test_stages_on_odd_rows(spark, odd_docs, no_docs, sf001):

@@ -163,6 +163,7 @@ def purge_and_append(spark: SparkSession, source: DataFrame, target: str, cutoff
 
     Target rows at the cutoff or with a null time stay; source rows at the cutoff
     or with a null time are not copied. Rows kept and copied again appear twice.
+    In a table filled by :func:`incremental_replay` the added rows get a partition of their own.
     The result is written beside the old rows before the table is pointed at it.
     """
     if cutoff is None:
@@ -171,6 +172,8 @@ def purge_and_append(spark: SparkSession, source: DataFrame, target: str, cutoff
     kept = spark.table(target).where(F.col(ts).isNull() | (F.col(ts) >= limit))
     added = source.where(F.col(ts) > limit)
     columns = spark.table(target).columns
+    if LOAD_PARTITION in columns and LOAD_PARTITION not in source.columns:
+        added = added.withColumn(LOAD_PARTITION, F.lit("retention"))
     return replace_table(kept.select(*columns).unionByName(added.select(*columns)), target)
 
 

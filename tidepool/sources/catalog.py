@@ -13,31 +13,61 @@ def qualified(database: str | None, table: str) -> str:
     return f"`{database}`.`{table}`" if database else f"`{table}`"
 
 
-def replace_table(df: DataFrame, name: str) -> DataFrame:
-    """Replace all rows of a managed Parquet table, or create it, and return the table.
+def replace_table(df: DataFrame, name: str, folder: str | None = None) -> DataFrame:
+    """Replace all rows of a Parquet table, or create it, and return the table.
 
     The rows are written to a folder of their own before the table is pointed at
     it, so a failed write leaves the old rows in place, ``df`` may read the table
     it replaces, and readers see the old rows or the new ones. Earlier folders
     stay next to the table for readers that still use them; expire them as the
-    warehouse's retention rules say.
+    warehouse's retention rules say. A caller that replaces a table again and
+    again can name the ``folder``, which is then overwritten.
+
+    A partitioned table keeps its partitioning. Such a table, and one whose
+    columns change, is built under another name first and then takes the old
+    table's place; if that fails, the old table is put back.
     """
     spark = df.sparkSession
     *database, table = (part.strip("`") for part in name.split("."))
     home = spark.catalog.getDatabase(database[0] if database else spark.catalog.currentDatabase()).locationUri
-    folder = f"{home.rstrip('/')}/{table}-{uuid.uuid4().hex[:12]}"
-    df.write.parquet(folder)
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
-    if spark.catalog.tableExists(name):
-        old = [(f.name, f.dataType) for f in spark.table(name).schema.fields]
-        if old != [(f.name, f.dataType) for f in df.schema.fields]:
-            spark.sql(f"DROP TABLE {name}")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet")
-    spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
+    run = uuid.uuid4().hex[:12]
+    exists = spark.catalog.tableExists(name)
+    partitions = [c.name for c in spark.catalog.listColumns(name) if c.isPartition] if exists else []
+    rows = df.select(*[F.col(f"`{c}`") for c in df.columns if c not in partitions], *[F.col(f"`{c}`") for c in partitions])
+    target = folder or f"{home.rstrip('/')}/{table}-{run}"
+    rows.write.mode("overwrite" if folder else "errorifexists").partitionBy(*partitions).parquet(target)
+
+    fields = [(f.name, f.dataType) for f in rows.schema.fields]
+    columns = ", ".join(f"`{column}` {kind.simpleString()}" for column, kind in fields)
+    if not exists or not partitions and fields == [(f.name, f.dataType) for f in spark.table(name).schema.fields]:
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet")
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{target}'")
+    else:
+        new, old = (qualified(database[0] if database else None, f"{table}_{part}_{run}") for part in ("new", "old"))
+        by = f"PARTITIONED BY ({', '.join(f'`{c}`' for c in partitions)})" if partitions else ""
+        spark.sql(f"CREATE TABLE {new} ({columns}) USING parquet {by} LOCATION '{target}'")
+        try:
+            if partitions:
+                spark.sql(f"MSCK REPAIR TABLE {new}")
+            take_place(spark, new, name, old)
+        except Exception:
+            spark.sql(f"DROP TABLE IF EXISTS {new}")
+            raise
     spark.catalog.refreshTable(name)
     return spark.table(name)
 
 
+def take_place(spark: SparkSession, new: str, name: str, old: str) -> None:
+    """Give table ``new`` the name of an existing one, which is called ``old`` meanwhile and dropped at the end."""
+    spark.sql(f"ALTER TABLE {name} RENAME TO {old}")
+    try:
+        spark.sql(f"ALTER TABLE {new} RENAME TO {name}")
+    except Exception:
+        spark.sql(f"ALTER TABLE {old} RENAME TO {name}")
+        raise
+    spark.sql(f"DROP TABLE {old}")
+
+
 def list_tables(spark: SparkSession, database: str) -> list[str]:
     """Names of the permanent tables in a catalog database (metadata only)."""
     return sorted(t.name for t in spark.catalog.listTables(database) if not t.isTemporary)

@@ -81,12 +81,17 @@ def append_by_batch(table: str, transform: Callable[[DataFrame], DataFrame] | No
     return write
 
 
-def replace_each_batch(table: str, transform: Callable[[DataFrame], DataFrame] | None = None):
-    """foreachBatch function that replaces ``table`` with each batch (for complete-mode results)."""
+def replace_each_batch(table: str, location: str, transform: Callable[[DataFrame], DataFrame] | None = None, keep: int = 12):
+    """foreachBatch function that replaces ``table`` with each batch (for complete-mode results).
+
+    Results take turns in ``keep`` folders below ``location``, which should be
+    new for each start of the stream. So a stream that refreshes for months
+    leaves no more than those, and a reader has ``keep - 1`` refreshes to finish.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         out = transform(batch) if transform else batch
-        replace_table(out, table)
+        replace_table(out, table, f"{location}/result-{batch_id % keep}")
 
     return write
 

@@ -1,11 +1,20 @@
-"""Customer history from whole drop files."""
+"""Nightly loads and customer history from whole drop files."""
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
+import io
+import re
+import uuid
+
+import pandas as pd
+import pytest
 
 from tidepool.jobs import drops
-from tidepool.plans.landed import customer_history, parse_lines
+from tidepool.plans.landed import customer_history, load_nights, parse_lines
+from tidepool.session import read_table
+from tidepool.sources.dated import CUST_MSTR, MASTER_CHILD
 
 #: Made-up drop files, some of them broken on purpose.
 FILES = [
@@ -47,3 +56,87 @@ def test_history_of_the_landed_files_is_gapless(spark, sf001):
             assert (after.Name, after.City) != (row.Name, row.City)
         else:
             assert row.valid_to is None and after.version == 1
+
+
+#: Made-up files of five nights: one night without files of a feed, one on which all fail, and a file with only a header.
+NIGHTS = [
+    (1, "a/CUST_MSTR_20310301.csv", "CustomerID,Name,City\n1,Ann,Rome\n1,Ann,Oslo\n,No,Id\n"),
+    (1, "b/CUST_MSTR_20310228.csv", "City,CustomerID\nBern,2\n"),
+    (1, "a/CUST_MSTR_2031.csv", "CustomerID\n9\n"),
+    (2, "a/master_child_export-20310302.csv", "MasterID,ChildName,Value\n5,kid,NaN\n5,kid,\n"),
+    (3, "a/CUST_MSTR_20310303.csv", "CustomerID,Name,City\nx,Bad,Id\n"),
+    (3, "b/CUST_MSTR_20310303.csv", ""),
+    (3, "a/master_child_export-20310303.csv", "MasterID\n"),
+    (4, "a/CUST_MSTR_20310304.csv", "CustomerID,Name,City\n7,Bo,Kyiv\n"),
+    (4, "b/CUST_MSTR_20310304.csv", "CustomerID\n7,Bo\n"),
+    (5, "a/other_20310305.csv", "CustomerID\n7\n"),
+]
+
+
+def landed(spark, nights):
+    rows = [(path, dt.date(2031, 3, night), text) for night, path, text in NIGHTS if night in nights]
+    return spark.createDataFrame(rows, "file_path string, landed_on date, content string")
+
+
+def new_targets():
+    run = uuid.uuid4().hex[:8]
+    return {CUST_MSTR: f"customers_{run}", MASTER_CHILD: f"children_{run}"}
+
+
+def test_targets_carry_over_from_night_to_night(spark):
+    expected = [
+        (1, "CUST_MSTR", 2, 0, 4, 2), (1, "master_child_export", 0, 0, 0, 0),
+        (2, "CUST_MSTR", 0, 0, 4, 2), (2, "master_child_export", 1, 0, 2, 1),
+        (3, "CUST_MSTR", 0, 2, 4, 2), (3, "master_child_export", 1, 0, 0, 0),
+        (4, "CUST_MSTR", 1, 1, 1, 1), (4, "master_child_export", 0, 0, 0, 0),
+        (5, "CUST_MSTR", 0, 0, 1, 1), (5, "master_child_export", 0, 0, 0, 0),
+    ]
+    at_once, one_by_one = new_targets(), new_targets()
+    report, files = load_nights(landed(spark, range(6)), at_once)
+    assert sorted((r.landed_on.day, *r[1:]) for r in report.collect()) == expected
+    status = {(r.file_path, r.feed): r.status for r in files.collect()}
+    assert status["a/CUST_MSTR_2031.csv", "CUST_MSTR"] == "skipped" and status["b/CUST_MSTR_20310303.csv", "CUST_MSTR"] == "failed"
+    assert len(status) == 9
+    found = []
+    for night in (1, 2, 3, 4, 4, 5):
+        found.append(sorted((r.landed_on.day, *r[1:]) for r in load_nights(landed(spark, [night]), one_by_one)[0].collect()))
+    assert found[3] == found[4] and sum(found[:4] + found[5:], []) == expected
+    for feed in at_once:
+        assert spark.table(at_once[feed]).collect() == spark.table(one_by_one[feed]).collect()
+    assert [tuple(r) for r in spark.table(at_once[CUST_MSTR]).collect()] == [(7, "Bo", "Kyiv", "2031-03-04")]
+    assert load_nights(landed(spark, []), at_once)[0].count() == 0
+
+
+@pytest.mark.parametrize("folder_name", ["sf001", "odd"])
+def test_nights_match_a_plain_walk(spark, request, folder_name):
+    """The given files, parsed by Python alone and loaded one night after the other."""
+
+    def lines_of(text, types):
+        lines = [line for line in csv.reader(io.StringIO(text or "", newline="")) if line]
+        if not lines or any(len(line) > len(lines[0]) for line in lines):
+            return None
+        try:
+            return [{n: types[n](v) for n, v in zip(lines[0], line) if v and n in types} for line in lines[1:]]
+        except ValueError:
+            return None
+
+    folder = request.getfixturevalue(folder_name)
+    files = read_table(spark, folder, "landing_files").collect()
+    feeds = {
+        "CUST_MSTR": (r"CUST_MSTR_(\d{8})\.csv", {"CustomerID": int, "Name": str, "City": str}),
+        "master_child_export": (r"master_child_export-(\d{8})\.csv", {"MasterID": int, "ChildName": str, "Value": float}),
+    }
+    expected = []
+    for feed, (pattern, types) in feeds.items():
+        target = []
+        for night in sorted({f.landed_on for f in files}):
+            tried = []
+            for file in files:
+                match = re.fullmatch(pattern, file.file_path.rpartition("/")[2])
+                if file.landed_on == night and match and pd.notna(pd.to_datetime(match[1], format="%Y%m%d", errors="coerce")):
+                    tried.append(lines_of(file.content, types))
+            loaded = [lines for lines in tried if lines is not None]
+            target = sum(loaded, []) if loaded else target
+            ids = {line.get(next(iter(types))) for line in target} - {None}
+            expected.append((night, feed, len(loaded), len(tried) - len(loaded), len(target), len(ids)))
+    assert [tuple(r) for r in drops.landing_folder_nights(spark, folder).collect()] == sorted(expected)

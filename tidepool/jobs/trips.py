@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.columns import utc_date
 from tidepool.operators import trips as ops
+from tidepool.operators.graphs import walk_shares
+from tidepool.operators.summaries import daily_summaries, range_summaries
 from tidepool.plans.earnings import fold_arrivals, read_restatements
-from tidepool.session import read_table, work_dir
+from tidepool.session import read_table, work_dir, written
 
 REPORT_DATE = "2031-03-15"
 
@@ -243,3 +245,14 @@ SELECT load_date, pickup_date, VendorID, new_trips, CAST(sum(new_trips) OVER so_
        sum(new_earnings) OVER so_far AS TotalEarnings
 FROM days WINDOW so_far AS (PARTITION BY pickup_date, VendorID ORDER BY load_date)
 """
+
+
+def trip_range_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips, distinct routes and median distance for every range of dates, from one stored summary per date."""
+    return range_summaries(written(daily_summaries(_trips(spark, tables_dir)), "daily-summaries"))
+
+
+def zone_flow_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How strongly each zone feeds the rest of the network: its share of a walk that follows random trips backwards."""
+    backwards = _trips(spark, tables_dir).groupBy(F.col("DOLocationID").alias("a"), F.col("PULocationID").alias("b")).agg(F.count("*").alias("n"))
+    return walk_shares(backwards).select(F.col("node").alias("zone"), F.col("share").alias("feed_share"))

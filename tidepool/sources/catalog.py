@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -68,6 +69,47 @@ def take_place(spark: SparkSession, new: str, name: str, old: str) -> None:
     spark.sql(f"DROP TABLE {old}")
 
 
+def replace_partitions(rows: DataFrame, name: str, by: str) -> DataFrame:
+    """Replace those partitions of a table that occur in ``rows``, all at once, or create the table partitioned by ``by``.
+
+    The other partitions' files stay where they are. A new table is put together
+    from old and new partitions before it takes the old one's place, so a
+    failure leaves the table as it was. The table must have been made by this
+    function: dropping its old version then leaves all files alone.
+    """
+    spark = rows.sparkSession
+    *database, table = (part.strip("`") for part in name.split("."))
+    home = spark.catalog.getDatabase(database[0] if database else spark.catalog.currentDatabase()).locationUri
+    run, exists = uuid.uuid4().hex[:12], spark.catalog.tableExists(name)
+    if exists and spark.catalog.getTable(name).tableType != "EXTERNAL":
+        raise ValueError(f"{name} owns its files; its partitions can't be shared with a new version")
+    folder = f"{home.rstrip('/')}/{table}-{run}"
+    ordered = rows.select(*[c for c in rows.columns if c != by], by)
+    ordered.write.partitionBy(by).parquet(folder)
+
+    places = {}
+    if exists:
+        part_folder = F.regexp_extract("_metadata.file_path", "^(.*)/[^/]*$", 1)
+        places = {r[0]: unquote(r[1]) for r in spark.table(name).select(by, part_folder).distinct().collect()}
+    written = spark.read.schema(ordered.schema).parquet(folder).select(by).distinct().collect()
+    places |= {r[0]: f"{folder}/{by}={r[0]}" for r in written}
+    new, old = (qualified(database[0] if database else None, f"{table}_{part}_{run}") for part in ("new", "old"))
+    target = new if exists else name
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in ordered.schema.fields)
+    spark.sql(f"CREATE TABLE {target} ({columns}) USING parquet PARTITIONED BY (`{by}`) LOCATION '{folder}'")
+    try:
+        if places:
+            parts = " ".join(f"PARTITION (`{by}` = '{value}') LOCATION '{place}'" for value, place in places.items())
+            spark.sql(f"ALTER TABLE {target} ADD {parts}")
+        if exists:
+            take_place(spark, new, name, old)
+    except Exception:
+        spark.sql(f"DROP TABLE IF EXISTS {target}")
+        raise
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
+
+
 def list_tables(spark: SparkSession, database: str) -> list[str]:
     """Names of the permanent tables in a catalog database (metadata only)."""
     return sorted(t.name for t in spark.catalog.listTables(database) if not t.isTemporary)

@@ -1,4 +1,4 @@
-"""Steps that several text operators share: word splitting and hashing, bounded batches, written tables, n-grams."""
+"""Steps that several text operators share: word splitting and hashing, bounded batches, n-grams."""
 
 from __future__ import annotations
 
@@ -13,22 +13,9 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.session import work_dir
-
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` stored as Parquet in the cluster's shared work folder and read back.
-
-    Cuts the lineage, so a lost executor costs a reread and not the whole plan,
-    and lets several later steps share one computation.
-    """
-    path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """The two columns every operator needs, as ``doc_id`` and ``text``; rows without an id are left out."""
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text")).where(

@@ -12,8 +12,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm.common import raw_texts, small_batches, written
-from tidepool.session import read_table
+from tidepool.llm.common import raw_texts, small_batches
+from tidepool.session import read_table, written
 
 #: Few words, few different words, many capitals, signs of markup or code, a text that an earlier document has.
 FILTERS = "ABCDE"

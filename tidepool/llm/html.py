@@ -13,8 +13,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm.common import small_batches, written
-from tidepool.session import read_table
+from tidepool.llm.common import small_batches
+from tidepool.session import read_table, written
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set(

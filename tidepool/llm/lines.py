@@ -9,10 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm.common import (
-    MIX, id_and_text, packed_texts, place, placed, raw_texts, small_batches, unpacked, word_hashes, written,
-)
-from tidepool.session import read_table
+from tidepool.llm.common import MIX, id_and_text, packed_texts, place, placed, raw_texts, small_batches, unpacked, word_hashes
+from tidepool.session import read_table, written
 
 #: Shorter lines must be equal: one edit in five words leaves them 0.8 alike.
 LEAST_WORDS = 5

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tidepool.llm.common import small_batches, written
-from tidepool.session import read_table
+from tidepool.llm.common import small_batches
+from tidepool.session import read_table, written
 
 CAPACITY = 2048
 #: Pieces that one task packs at a time.

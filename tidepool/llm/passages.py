@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.llm.common import (
-    id_and_text, packed_texts, place, placed, raw_texts, small_batches, unpacked, window_hashes, word_hashes, written,
+    id_and_text, packed_texts, place, placed, raw_texts, small_batches, unpacked, window_hashes, word_hashes,
 )
-from tidepool.session import read_table
+from tidepool.session import read_table, written
 
 #: Words of the phrases that stand for a passage, and neighbouring ids whose documents share an automaton.
 PHRASE = 8

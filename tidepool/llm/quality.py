@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.llm.common import (
-    id_and_text, is_held_out, learning_rows, ngram_ids, packed_texts, sample_per_class, small_batches, unpacked, written,
+    id_and_text, is_held_out, learning_rows, ngram_ids, packed_texts, sample_per_class, small_batches, unpacked,
 )
-from tidepool.session import read_table
+from tidepool.session import read_table, written
 
 #: A word that repeats the one before it is written as this mark, so that repetition shows in short n-grams.
 REPEAT = "\x01"

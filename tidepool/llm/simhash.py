@@ -11,9 +11,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm.common import id_and_text, raw_texts, small_batches, written
-from tidepool.llm.components import connected_components
-from tidepool.session import read_table
+from tidepool.llm.common import id_and_text, raw_texts, small_batches
+from tidepool.operators.graphs import connected_components
+from tidepool.session import read_table, written
 
 BITS = 64
 #: Buckets with more fingerprints than this are cut finer, so that no task compares an unbounded group.

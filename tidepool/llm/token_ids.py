@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tidepool.llm.common import id_and_text, raw_texts, small_batches, written
-from tidepool.session import read_table, work_dir
+from tidepool.llm.common import id_and_text, raw_texts, small_batches
+from tidepool.session import read_table, work_dir, written
 
 #: Bytes of each of the four numbers that a control byte describes, two bits a number, lowest bits first.
 LENGTHS = np.array([[(control >> shift & 3) + 1 for shift in (0, 2, 4, 6)] for control in range(256)], np.uint8)

@@ -253,6 +253,16 @@ def test_apply_removals_matches_simulation(spark, rows):
     assert got == removals_model(data)
 
 
+def test_fifo_allocate_with_a_large_stock(spark):
+    """One part has two thirds of all requests and a stock of thousands."""
+    requests = spark.range(12_000).selectExpr("if(id % 3 = 0, id % 7, 100) part", "pmod(hash(id), 5000) at", "id seq", "double(id % 11) price")
+    stock = spark.createDataFrame([(100, 5000), (3, 2), (5, 100_000), (6, 0)], "part long, units int")
+    rows = sorted((r.part, r["at"], r.seq, r.price) for r in requests.collect())
+    served = [price for part, units in [(100, 5000), (3, 2), (5, 100_000)] for price in [r[3] for r in rows if r[0] == part][:units]]
+    out = seq.fifo_allocate(requests, stock, "part", [F.col("at"), F.col("seq")], "price", "part", "units").first()
+    assert tuple(out) == (len(served), sum(served))
+
+
 @settings(max_examples=20, deadline=None)
 @given(requests=st.lists(st.tuples(st.integers(1, 4), st.integers(0, 30), st.one_of(st.none(), st.integers(1, 50))),
                          max_size=40),

@@ -42,30 +42,33 @@ def connected_components(edges: DataFrame, max_rounds: int = 60) -> DataFrame:
     raise RuntimeError(f"components did not settle in {max_rounds} rounds")
 
 
-def walk_shares(moves: DataFrame, damping: float = 0.85, tolerance: float = 1e-11, max_rounds: int = 200) -> DataFrame:
+def walk_shares(moves: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, steps_at_once: int = 2, max_rounds: int = 100) -> DataFrame:
     """``(node, share)``: how much of an endless random walk each node of ``moves(a, b, n)`` gets.
 
     At each step the walk follows one of the ``n`` ways from ``a`` to ``b``, all
     equally likely, with probability ``damping``. Otherwise, and wherever no way
-    leads on, it jumps to any node. Rounds go on until the shares change by less
-    than ``tolerance`` in total. Only one row per node and pair of nodes takes part.
+    leads on, it jumps to any node. Only one row per node and pair of nodes takes
+    part. A round is one Spark job of a few steps, during which the share of jumps
+    is held; rounds go on until the shares change by less than ``tolerance`` in total.
     """
     out = moves.groupBy("a").agg(F.sum("n").alias("ways"))
     pairs = moves.groupBy("a", "b").agg(F.sum("n").alias("n"))
-    steps = written(pairs.join(out, "a").select("a", "b", (F.col("n") / F.col("ways")).alias("p")), "steps")
-    nodes = steps.select(F.col("a").alias("node")).unionByName(steps.select(F.col("b").alias("node"))).distinct()
-    leads_on = steps.select(F.col("a").alias("node"), F.lit(1.0).alias("on")).distinct()
-    count = nodes.count()
-    even = F.lit(1 / max(count, 1)).alias("share")
-    shares = written(nodes.join(leads_on, "node", "left").select("node", F.coalesce("on", F.lit(0.0)).alias("on"), even), "shares")
+    ways = written(pairs.join(out, "a").select("a", "b", (F.col("n") / F.col("ways") * damping).alias("p")), "ways")
+    starts = ways.select(F.col("a").alias("node"), F.lit(True).alias("leads_on"))
+    nodes = starts.unionByName(ways.select(F.col("b").alias("node"), F.lit(False).alias("leads_on")))
+    nodes = written(nodes.groupBy("node").agg(F.max("leads_on").alias("leads_on")), "nodes")
+    count, leading = nodes.agg(F.count("*"), F.count_if("leads_on")).first()
+    shares, going = nodes.withColumn("share", F.lit(1 / max(count, 1))), leading / max(count, 1)
     for _ in range(max_rounds):
-        going = shares.agg(F.sum(F.col("on") * F.col("share"))).first()[0] or 0.0
-        came = steps.join(shares, steps.a == shares.node).groupBy("b").agg(F.sum(F.col("p") * F.col("share")).alias("came"))
-        share = damping * F.coalesce("came", F.lit(0.0)) + F.lit((1 - damping * going) / max(count, 1))
-        after = shares.join(came, shares.node == came.b, "left").select("node", "on", share.alias("share"), F.col("share").alias("before"))
+        after, jump = shares.withColumnRenamed("share", "before").withColumn("share", F.col("before")), F.lit((1 - damping * going) / max(count, 1))
+        for _ in range(steps_at_once):
+            came = ways.join(after.select("node", "share"), F.col("a") == F.col("node")).groupBy("b").agg(F.sum(F.col("p") * F.col("share")).alias("came"))
+            after = after.join(came, F.col("node") == F.col("b"), "left").select(
+                "node", "leads_on", "before", (F.coalesce("came", F.lit(0.0)) + jump).alias("share")
+            )
         after = written(after, "shares")
-        change = after.agg(F.sum(F.abs(F.col("share") - F.col("before")))).first()[0] or 0.0
-        shares = after.drop("before")
-        if change < tolerance:
+        change, going = after.agg(F.sum(F.abs(F.col("share") - F.col("before"))), F.sum(F.when(F.col("leads_on"), F.col("share")))).first()
+        shares, going = after.drop("before"), going or 0.0
+        if (change or 0.0) < tolerance:
             return shares.select("node", "share")
     raise RuntimeError(f"shares did not settle in {max_rounds} rounds")

@@ -96,12 +96,18 @@ def incremental_by_watermark(spark: SparkSession, source: DataFrame, target: str
 
     The upper bound is fixed before copying. The cursor moves only after the
     write succeeds, and only when rows were copied. It is an append, not an upsert.
+
+    The target is this load's alone. If it holds rows newer than the cursor, a
+    run stopped between its write and the cursor's; the next one goes on from those.
     """
     lo = read_cursor(spark, cursor_table, name)
     hi = newest_micros(source, ts)
     if hi is None or (lo is not None and hi <= lo):
         return spark.table(target)
-    append_rows(_window(source, ts, lo, hi), target)
+    copied = newest_micros(spark.table(target), ts)
+    start = max((at for at in (lo, copied) if at is not None), default=None)
+    if start is None or start < hi:
+        append_rows(_window(source, ts, start, hi), target)
     write_cursor(spark, cursor_table, name, hi)
     return spark.table(target)
 

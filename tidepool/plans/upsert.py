@@ -13,7 +13,7 @@ PART = "part"
 
 def merge_newest(
     spark: SparkSession, changes: DataFrame, table: str, key: str = "account_id", at: str = "LastModifiedDate", tie: str = "record_id",
-    parts: int = 64,
+    parts: int = 16,
 ) -> DataFrame:
     """Merge whole days of ``changes`` into ``table``, created if missing, and return its rows.
 

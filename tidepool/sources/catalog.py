@@ -85,7 +85,7 @@ def replace_partitions(rows: DataFrame, name: str, by: str) -> DataFrame:
         raise ValueError(f"{name} owns its files; its partitions can't be shared with a new version")
     folder = f"{home.rstrip('/')}/{table}-{run}"
     ordered = rows.select(*[c for c in rows.columns if c != by], by)
-    ordered.write.partitionBy(by).parquet(folder)
+    ordered.hint("rebalance", by).write.partitionBy(by).parquet(folder)
 
     places = {}
     if exists:

@@ -50,11 +50,13 @@ def listed_markers(spark: SparkSession, folder: str, glob: str = "*.trigger") ->
     return sorted(marker_name(f) for f in files)
 
 
-def recorded_markers(spark: SparkSession, runs_table: str, before_batch: int) -> set[str]:
-    if not spark.catalog.tableExists(runs_table):
-        return set()
-    rows = spark.table(runs_table).where(F.col(BATCH_COLUMN) < before_batch).select("marker").collect()
-    return {r["marker"] for r in rows}
+def fresh_markers(spark: SparkSession, markers: list[str], runs_table: str, before_batch: int) -> list[str]:
+    """Those of ``markers`` that no batch before ``before_batch`` recorded; the runs table is searched where it lies."""
+    if not markers or not spark.catalog.tableExists(runs_table):
+        return markers
+    done = spark.table(runs_table).where(F.col(BATCH_COLUMN) < before_batch)
+    listed = spark.createDataFrame([(m,) for m in markers], "marker string")
+    return sorted(r["marker"] for r in listed.join(done, "marker", "left_anti").collect())
 
 
 def start_export_on_marker(spark: SparkSession, folder: str, export: Callable[[], int], runs_table: str,
@@ -65,8 +67,7 @@ def start_export_on_marker(spark: SparkSession, folder: str, export: Callable[[]
     marker, never once per row of the exported data.
     """
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        done = recorded_markers(spark, runs_table, batch_id)
-        fresh = [m for m in listed_markers(spark, folder, glob) if m not in done]
+        fresh = fresh_markers(spark, listed_markers(spark, folder, glob), runs_table, batch_id)
         results = [(m, int(export())) for m in fresh]
         runs = spark.createDataFrame(results, "marker string, rows_exported bigint")
         append_by_batch(runs_table)(runs, batch_id)

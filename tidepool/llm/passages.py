@@ -75,28 +75,27 @@ def recurring_phrases(docs: DataFrame, window: int, phrase: int, shard_docs: int
     return rows.withColumn("n", places).where("n > 1").select(shard, "doc_id", "tag", "at")
 
 
-def covered_windows(texts: list[list[bytes]], examples: list[tuple[int, int]], window: int, phrase: int) -> list[np.ndarray]:
-    """Per text, the starts of windows that hold one of the example phrases, located by an Aho-Corasick automaton."""
-    if not examples:
-        return [np.empty(0, np.int64)] * len(texts)
+def phrase_automaton(phrases: set[bytes]) -> ahocorasick.Automaton:
+    """An Aho-Corasick automaton that finds whole ``phrases`` of words joined by single spaces."""
     automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-    for doc, at in examples:
-        automaton.add_word(f" {b' '.join(texts[doc][at : at + phrase]).decode('latin-1')} ")
+    for words in phrases:
+        automaton.add_word(f" {words.decode('latin-1')} ")
     automaton.make_automaton()
-    found = []
-    for words in texts:
-        count = len(words) - window + 1
-        if count <= 0:
-            found.append(np.empty(0, np.int64))
-            continue
-        borders = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
-        ends = np.fromiter((end for end, _ in automaton.iter(f" {b' '.join(words).decode('latin-1')} ")), np.int64)
-        last = np.searchsorted(borders, ends)
-        steps = np.zeros(len(words) + 1, np.int64)
-        np.add.at(steps, np.maximum(last - window + 1, 0), 1)
-        np.add.at(steps, last - phrase + 2, -1)
-        found.append(np.flatnonzero(np.cumsum(steps)[:count]))
-    return found
+    return automaton
+
+
+def covered_windows(words: list[bytes], automaton: ahocorasick.Automaton, window: int, phrase: int) -> np.ndarray:
+    """Starts of the windows of a text that hold one of the automaton's phrases."""
+    count = len(words) - window + 1
+    if count <= 0:
+        return np.empty(0, np.int64)
+    borders = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
+    ends = np.fromiter((end for end, _ in automaton.iter(f" {b' '.join(words).decode('latin-1')} ")), np.int64)
+    last = np.searchsorted(borders, ends)
+    steps = np.zeros(len(words) + 1, np.int64)
+    np.add.at(steps, np.maximum(last - window + 1, 0), 1)
+    np.add.at(steps, last - phrase + 2, -1)
+    return np.flatnonzero(np.cumsum(steps)[:count])
 
 
 def repeated_windows(texts: DataFrame, phrases: DataFrame, window: int, phrase: int, shard_docs: int) -> DataFrame:
@@ -115,12 +114,21 @@ def repeated_windows(texts: DataFrame, phrases: DataFrame, window: int, phrase:
             if not examples:
                 return
             keys = sorted(packed)
-            texts = [unpacked(packed[key]).split() for key in keys]
-            tagged, ends = defaultdict(list), defaultdict(int)
-            for k, (doc_id, digest) in enumerate(keys):
-                tagged[doc_id, digest & TAG].append(k)
-            known = [(k, at) for d, tag, at in examples for k in tagged[d, tag] if at + phrase <= len(texts[k])]
-            for (doc_id, digest), words, starts in zip(keys, texts, covered_windows(texts, known, window, phrase), strict=True):
+            wanted, ends = defaultdict(list), defaultdict(int)
+            for doc_id, tag, at in examples:
+                wanted[doc_id, tag].append(at)
+            # Texts are unpacked one at a time, since their words take many times the space.
+            phrases = set()
+            for doc_id, digest in keys:
+                if places := wanted.get((doc_id, digest & TAG)):
+                    words = unpacked(packed[doc_id, digest]).split()
+                    phrases.update(b" ".join(words[at : at + phrase]) for at in places if at + phrase <= len(words))
+            if not phrases:
+                return
+            automaton = phrase_automaton(phrases)
+            for doc_id, digest in keys:
+                words = unpacked(packed[doc_id, digest]).split()
+                starts = covered_windows(words, automaton, window, phrase)
                 base = ends[doc_id]
                 ends[doc_id] += len(words)
                 if len(starts):
@@ -135,9 +143,15 @@ def repeated_windows(texts: DataFrame, phrases: DataFrame, window: int, phrase:
                     )
 
         def merged(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            held = list(parts)
+            held, rows = [], 0
+            for part in parts:
+                held.append(part)
+                rows += part.num_rows
+                if rows >= 1 << 17:
+                    yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+                    held, rows = [], 0
             if held:
-                yield from pa.Table.from_batches(held).combine_chunks().to_batches(max_chunksize=1 << 17)
+                yield from pa.Table.from_batches(held).combine_chunks().to_batches()
 
         for batch in batches:
             columns = (batch.column(c).to_pylist() for c in ("shard", "doc_id", "tag", "at", "digest", "z"))

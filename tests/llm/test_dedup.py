@@ -76,6 +76,16 @@ def test_repeated_passages_match_a_scan(spark, odd_docs, no_docs):
     assert drop_repeated_passages(no_docs).count() == 0
 
 
+def test_lines_of_rows_that_share_an_id(spark):
+    """Made-up rows as after a load that ran twice, and two texts with one id that have a line in common."""
+    old, own, both = ("the first line of document one", "a line that only this text has", "words that two texts with one id share")
+    rows = [(1, old), (2, f"{own}\n{old}"), (2, f"{both}\n\nsomething else is said right here"), (2, both), (3, own), (4, "x y\n"), (4, "x y\n")]
+    found = sorted((r.doc_id, r.text) for r in drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    rest = "something else is said right here"
+    assert found[0] == (1, old) and found[4:] == [(3, ""), (4, ""), (4, "x y\n")]
+    assert {text for _, text in found[1:4]} in ({own, f"\n{rest}", both}, {own, f"{both}\n\n{rest}", ""})
+
+
 def test_passages_of_rows_that_share_an_id(spark):
     """Made-up rows as after a load that ran twice."""
 

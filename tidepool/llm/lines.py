@@ -6,16 +6,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidepool.llm.common import MIX, id_and_text, packed_texts, place, placed, raw_texts, small_batches, unpacked, word_hashes
+from tidepool.llm.common import MIX, id_and_text, packed_texts, raw_texts, small_batches, unpacked, word_hashes
 from tidepool.session import read_table, written
 
 #: Shorter lines must be equal: one edit in five words leaves them 0.8 alike.
 LEAST_WORDS = 5
-#: Stands among the lines that stay for all lines of a document.
-WHOLE = -1
 
 
 def powers(count: int) -> np.ndarray:
@@ -77,8 +75,22 @@ def within_one_edit(a: list[bytes], b: list[bytes]) -> bool:
     return a[same + (len(a) >= len(b)) :] == b[same + (len(b) >= len(a)) :]
 
 
+def line_place():
+    """A line's place in the corpus as one number: document id, then the text's tag for rows that share an id, then the line."""
+    step = F.lit(1 << 31).cast("decimal(11,0)")
+    return (F.col("doc_id").cast("decimal(38,0)") * step + F.col("tag")) * step + F.col("line")
+
+
+def line_placed(column: str) -> list:
+    """``doc_id``, ``tag`` and ``line`` from the number that ``line_place`` made."""
+    step, whole = F.lit(1 << 31).cast("decimal(11,0)"), F.col(column).cast("decimal(38,0)")
+    text = ((whole - F.pmod(whole, step)) / step).cast("decimal(38,0)")
+    tag = F.pmod(text, step)
+    return [((text - tag) / step).cast("long").alias("doc_id"), tag.cast("long").alias("tag"), F.pmod(whole, step).cast("int").alias("line")]
+
+
 def line_rows(docs: DataFrame) -> DataFrame:
-    """``doc_id, line, key, halves`` of every line that has a word."""
+    """``doc_id, tag, line, key, halves`` of every line that has a word."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
@@ -93,17 +105,18 @@ def line_rows(docs: DataFrame) -> DataFrame:
             keys, halves, lines = line_keys(word_hashes(words), np.array(sizes, np.int64))
             order = np.argsort(lines, kind="stable")
             borders = np.searchsorted(lines[order], np.arange(len(keys) + 1)).astype(np.int32)
+            row = pa.array(owners, pa.int64())
             columns = [
-                batch.column("doc_id").take(pa.array(owners, pa.int64())), pa.array(numbers, pa.int32()), pa.array(keys),
+                batch.column("doc_id").take(row), batch.column("tag").take(row), pa.array(numbers, pa.int32()), pa.array(keys),
                 pa.ListArray.from_arrays(pa.array(borders), pa.array(halves[order])),
             ]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "line", "key", "halves"])
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "tag", "line", "key", "halves"])
 
-    return docs.mapInArrow(split, "doc_id long, line int, key long, halves array<long>")
+    return docs.mapInArrow(split, "doc_id long, tag long, line int, key long, halves array<long>")
 
 
 def line_texts(wanted: DataFrame, texts: DataFrame) -> DataFrame:
-    """``key, at, content`` of the lines ``wanted(doc_id, line, key, at)``."""
+    """``key, at, content`` of the lines ``wanted(doc_id, tag, line, key, at)``."""
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "z", 1 << 20):
@@ -115,8 +128,8 @@ def line_texts(wanted: DataFrame, texts: DataFrame) -> DataFrame:
             types = (pa.int64(), pa.string(), pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(columns, types, strict=True)], ["key", "at", "content"])
 
-    picks = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("line", "key", F.col("at").cast("string").alias("at"))).alias("picks"))
-    found = texts.join(picks, "doc_id").select("z", "picks").mapInArrow(pick, "key long, at string, content binary")
+    picks = wanted.groupBy("doc_id", "tag").agg(F.collect_list(F.struct("line", "key", F.col("at").cast("string").alias("at"))).alias("picks"))
+    found = texts.join(picks, ["doc_id", "tag"]).select("z", "picks").mapInArrow(pick, "key long, at string, content binary")
     return found.select("key", F.col("at").cast("decimal(38,0)").alias("at"), "content")
 
 
@@ -167,36 +180,37 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     A line goes when an equal line, or one with a single word changed, added or
     removed, stands earlier: in a document with a smaller id, or further up.
     Lines are judged on the input, split at white space, and lines of fewer than
-    five words must be equal. Lines without a word stay, and so do all lines of
-    rows that share an id. A null text counts as empty. Rows without an id are left out.
+    five words must be equal. Lines without a word stay. Rows that share an id
+    count as one after the other, in a fixed order of their texts. A null text
+    counts as empty. Rows without an id are left out.
     """
-    rows = id_and_text(docs, id_col, text_col)
+    rows = id_and_text(docs, id_col, text_col).withColumn("tag", F.shiftrightunsigned(F.xxhash64("text"), 33))
     firsts = written(
-        line_rows(rows).withColumn("at", place("line")).groupBy("key").agg(F.min("at").alias("at"), F.first("halves").alias("halves")), "first-lines"
+        line_rows(rows).withColumn("at", line_place()).groupBy("key").agg(F.min("at").alias("at"), F.first("halves").alias("halves")), "first-lines"
     )
     halves = firsts.select("key", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").count().where("count > 1").select("half")
     suspects = firsts.join(halves.join(shared, "half").select("key").distinct(), "key", "left_semi")
-    texts = packed_texts(rows)
-    wanted = suspects.select("key", "at", *placed("at", "line"))
+    texts = packed_texts(rows, "tag")
+    wanted = suspects.select("key", "at", *line_placed("at"))
     near = near_lines(written(line_texts(wanted, texts), "suspect-lines"))
-    shared_ids = rows.groupBy("doc_id").count().where("count > 1").select("doc_id", F.lit(WHOLE).alias("line"))
-    stay = firsts.join(near, "key", "left_anti").select(*placed("at", "line")).unionByName(shared_ids)
-    stay = stay.groupBy("doc_id").agg(F.collect_list("line").alias("stay"))
+    stay = firsts.join(near, "key", "left_anti").select(*line_placed("at"))
+    stay = stay.groupBy("doc_id", "tag").agg(F.collect_list("line").alias("stay"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "z", 1 << 20):
             counts, removed, kept = [], [], []
-            for packed, stay in zip(batch.column("z").to_pylist(), batch.column("stay").to_pylist(), strict=True):
-                content, chosen = unpacked(packed).split(b"\n"), set(stay or ())
-                left = [line for k, line in enumerate(content) if k in chosen or WHOLE in chosen or not line.strip()]
+            for packed, copy, stay in zip(*(batch.column(c).to_pylist() for c in ("z", "copy", "stay")), strict=True):
+                content, chosen = unpacked(packed).split(b"\n"), set(stay or ()) if copy == 1 else set()
+                left = [line for k, line in enumerate(content) if k in chosen or not line.strip()]
                 counts.append(len(content))
                 removed.append(len(content) - len(left))
                 kept.append(b"\n".join(left).decode("utf-8", "replace"))
             columns = [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_lines", "n_removed", "text"])
 
-    joined = texts.join(stay, "doc_id", "left").select("doc_id", "z", "stay")
+    same = Window.partitionBy("doc_id", "tag").orderBy("doc_id", "tag")
+    joined = texts.withColumn("copy", F.row_number().over(same)).join(stay, ["doc_id", "tag"], "left").select("doc_id", "z", "copy", "stay")
     return joined.mapInArrow(cut, "doc_id long, n_lines long, n_removed long, text string")
 
 

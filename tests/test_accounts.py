@@ -83,3 +83,21 @@ def test_records_get_the_version_of_their_day(spark, request, folder_name):
     assert found.columns == ["record_id", "account_id", "status", "amount", "LastModifiedDate", "version", "Name", "City"]
     found = [(r.record_id, r.version, r.Name, r.City) for r in found.collect()]
     assert sorted(found, key=str) == sorted(expected, key=str) and any(v for _, v, *_ in found)
+
+
+def test_overview_joins_all_sources(spark, odd):
+    current = {v.CustomerID: v for v in drops.customer_master_history(spark, odd).where("valid_to IS NULL").collect()}
+    newest = {r.account_id: r for r in accounts.account_latest_upsert(spark, odd).collect()}
+    master = {c.CustomerID: c for c in read_table(spark, odd, "customers").collect()}
+    records = {}
+    for r in read_table(spark, odd, "source_records").collect():
+        records[r.account_id] = records.get(r.account_id, 0) + 1
+    expected = []
+    for key in {*current, *master, *records}:
+        c, v, n = master.get(key), current.get(key), newest.get(key)
+        names = [x for x in (c.FirstName, c.LastName) if x is not None] if c else []
+        name, city = (v.Name, v.City) if v else (" ".join(names) if names else None, c and c.City)
+        expected.append((key, key in master, key in current, key in records, name, city, c and c.Email, c and c.Phone,
+                         records.get(key, 0), n and n.status, n and n.amount, n and n.LastModifiedDate))
+    found = [tuple(r) for r in accounts.customer_overview(spark, odd).collect()]
+    assert sorted(map(str, found)) == sorted(map(str, expected))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidepool.functions.columns import utc_date
 from tidepool.operators.history import as_of
@@ -38,3 +39,32 @@ WITH r AS (
   FROM source_records WHERE LastModifiedDate IS NOT NULL)
 SELECT account_id, record_id, status, amount, note, LastModifiedDate, CAST(first_time AS DATE) AS created_on FROM r WHERE n = 1
 """
+
+
+def customer_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current row per customer from the master file, the landed feed and the account records.
+
+    The feed's current name and city count before those of the master file, nulls included.
+    """
+    both = F.coalesce(F.concat("FirstName", F.lit(" "), "LastName"), "FirstName", "LastName")
+    master = read_table(spark, tables_dir, "customers").select(
+        "CustomerID", F.lit(True).alias("in_master"), both.alias("master_name"), F.col("City").alias("master_city"), "Email", "Phone"
+    )
+    feed = customer_history(read_table(spark, tables_dir, "landing_files")).where("valid_to IS NULL").select(
+        "CustomerID", F.lit(True).alias("in_feed"), F.col("Name").alias("feed_name"), F.col("City").alias("feed_city")
+    )
+    order = F.when(F.col("LastModifiedDate").isNotNull(), F.struct("LastModifiedDate", "record_id"))
+    accounts = read_table(spark, tables_dir, "source_records").groupBy(F.col("account_id").alias("CustomerID")).agg(
+        F.lit(True).alias("in_accounts"), F.count("*").alias("records"),
+        F.max_by(F.struct("status", "amount", "LastModifiedDate"), order).alias("newest"),
+    )
+    joined = master.join(feed, "CustomerID", "full").join(accounts, "CustomerID", "full")
+
+    def current(name: str):
+        return F.when(F.col("in_feed"), F.col(f"feed_{name}")).otherwise(F.col(f"master_{name}"))
+
+    return joined.select(
+        "CustomerID", *[F.coalesce(c, F.lit(False)).alias(c) for c in ("in_master", "in_feed", "in_accounts")],
+        current("name").alias("Name"), current("city").alias("City"), "Email", "Phone",
+        F.coalesce("records", F.lit(0)).cast("bigint").alias("records"), "newest.status", "newest.amount", "newest.LastModifiedDate",
+    )

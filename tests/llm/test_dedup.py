@@ -12,7 +12,7 @@ from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
 from tests.conftest import duck_for
 from tests.llm.conftest import SENTENCE
 from tidepool.llm.common import id_and_text
-from tidepool.llm.decontaminate import Passages, banded_alignment, find_passages, without_passages
+from tidepool.llm.decontaminate import Passages, banded_alignment, find_passages, matches, without_passages
 from tidepool.llm.exact_dedup import DOCUMENT_COPIES_SQL, document_copies, exact_duplicates
 from tidepool.llm.lines import drop_repeated_lines, within_one_edit
 from tidepool.llm.passages import drop_repeated_passages
@@ -168,3 +168,11 @@ def test_benchmark_passages_with_edits(spark, odd_docs, no_docs):
         edits = sum(a != b for a, b in zip(letters, SENTENCE, strict=True)) + letters.count("zz")
         matches = [m for i, a, b in known.regions(text) if (m := banded_alignment(SENTENCE, text, a, b, int(known.budgets[0])))]
         assert edits > known.budgets[0] or min(matches)[0] <= edits
+
+
+def test_long_repetitive_text_against_repetitive_items():
+    """Every q-gram of such a text occurs in an item many times."""
+    dashes = "- " * 60 + "-"
+    items = [(1, dashes), (2, "- " * 8 + SENTENCE.lower()), (3, "- " * 40 + "x" + " -" * 40)]
+    found = matches("- " * 100_000, Passages.of(items, 10, 0.08))
+    assert found == {1: (0, 0, len(dashes)), 3: (1, 0, 161)}

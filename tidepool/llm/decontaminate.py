@@ -16,7 +16,9 @@ from tidepool.llm.common import id_and_text, ngram_ids, small_batches
 from tidepool.session import read_table
 
 #: Benchmark text sent to the tasks at once; a larger benchmark is searched for in several blocks.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 4 << 20
+#: Places where a text shares a q-gram with an item that are looked at together; repetitive texts have very many.
+HITS_AT_ONCE = 1 << 20
 PROBE_BITS = 20
 
 
@@ -50,8 +52,8 @@ class Passages:
         order = np.argsort(keys, kind="stable")
         probe = np.zeros(1 << PROBE_BITS, bool)
         probe[keys >> (32 - PROBE_BITS)] = True
-        items = np.repeat(np.arange(len(rows)), [len(g) for g in grams])
-        offsets = np.concatenate([np.arange(len(g)) for g in grams]) if grams else np.empty(0, np.int64)
+        items = np.repeat(np.arange(len(rows), dtype=np.int32), [len(g) for g in grams])
+        offsets = np.concatenate([np.arange(len(g), dtype=np.int32) for g in grams]) if grams else np.empty(0, np.int32)
         return cls(
             [i for i, _ in rows], [t for _, t in rows], budgets, sizes - q + 1 - q * budgets, keys[order], items[order], offsets[order], probe, q
         )
@@ -61,6 +63,7 @@ class Passages:
 
         An alignment within the budget drifts over at most that many diagonals,
         so it lies wholly in one of the overlapping bands of twice that width.
+        Each of an item's q-grams counts once a band, however often the text repeats it.
         """
         grams = ngram_ids(text, (self.q,), 32)
         at = np.flatnonzero(self.probe[grams >> np.uint32(32 - PROBE_BITS)])
@@ -70,20 +73,26 @@ class Passages:
         if not len(at):
             return []
         count = np.searchsorted(self.keys, grams[at], "right") - low
-        steps = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-        hit = np.repeat(low, count) + steps
-        item = self.items[hit]
-        diagonal = np.repeat(at, count) - self.offsets[hit]
-        width = self.budgets[item] + 1
-        band = diagonal // width
-        codes = np.concatenate([band, band - 1]) + (1 << 31) + (np.concatenate([item, item]) << 33)
-        found, shared = np.unique(codes, return_counts=True)
+        group = np.cumsum(count) // HITS_AT_ONCE
+        parts = np.split(np.arange(len(at)), np.flatnonzero(np.diff(group)) + 1)
+        codes, shared = zip(*(self.band_counts(at[p], low[p], count[p]) for p in parts), strict=True)
+        found, where = np.unique(np.concatenate(codes), return_inverse=True)
+        shared = np.bincount(where, np.concatenate(shared))
         item = found >> 33
         good = shared >= self.shared[item]
         item, band = item[good], (found[good] & ((1 << 33) - 1)) - (1 << 31)
         width = self.budgets[item] + 1
         return list(zip(item.tolist(), (band * width).tolist(), ((band + 2) * width - 1).tolist(), strict=True))
 
+    def band_counts(self, at: np.ndarray, low: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Codes of item and band, and how many of the item's q-grams the text has there, for places ``at`` with ``count`` keys from ``low`` on."""
+        steps = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+        hit = np.repeat(low, count) + steps
+        band = (np.repeat(at, count) - self.offsets[hit]) // (self.budgets[self.items[hit]] + 1)
+        seen = np.unique(np.concatenate([band, band - 1]) + (1 << 31) + (np.concatenate([hit, hit]) << 33))
+        item = self.items[seen >> 33].astype(np.int64)
+        return np.unique((seen & ((1 << 33) - 1)) + (item << 33), return_counts=True)
+
 
 def banded_alignment(item: str, text: str, first: int, last: int, budget: int) -> tuple[int, int, int] | None:
     """Least edits that turn ``item`` into a stretch of ``text`` on diagonals ``first`` to ``last``, with its start and end.
@@ -132,9 +141,16 @@ def passage_blocks(benchmark: DataFrame, q: int, edit_rate: float) -> Iterator[B
 
 
 def matches(raw: str | None, passages: Passages) -> dict[int, tuple[int, int, int]]:
-    """Per item found in a text, the edits, start and end of its closest match."""
-    text, best = plain(raw), {}
+    """Per item found in a text, the edits, start and end of its closest match, the first one of several.
+
+    Where a text repeats itself, an item is aligned with equal stretches only once, as later ones can't give a closer match.
+    """
+    text, best, tried = plain(raw), {}, set()
     for item, first, last in passages.regions(text):
+        stretch = (item, min(first, 0), text[max(0, first) : last + len(passages.texts[item]) + 1])
+        if stretch in tried:
+            continue
+        tried.add(stretch)
         match = banded_alignment(passages.texts[item], text, first, last, int(passages.budgets[item]))
         name = passages.item_ids[item]
         if match and (name not in best or match < best[name]):
@@ -147,8 +163,9 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, q: int = 10, edit_rate:
 
     ``docs(doc_id, text)`` and ``benchmark(item_id, text)`` are compared in lower
     case with single spaces, and ``start`` and ``end`` are places in that form.
-    An item matches with edits of up to ``edit_rate`` of its length. Items shorter
-    than ``q`` characters say too little and are skipped, as are nulls.
+    An item matches with edits of up to ``edit_rate`` of its length, and with
+    fewer if it is so short that it might then share no ``q`` characters in a row.
+    Items shorter than ``q`` characters say too little and are skipped, as are nulls.
     """
     found = []
     for passages in passage_blocks(benchmark, q, edit_rate):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidepool.operators.ratings import challenge_hardness
 from tidepool.operators.relational import best_score_leaderboard, full_score_entrants
 from tidepool.operators.sequences import run_lengths
 from tidepool.session import read_table, spread
@@ -67,3 +68,8 @@ r AS (
 SELECT hacker_id, min(submission_id) AS first_submission_id, challenge_id, CAST(sum(copies) AS BIGINT) AS run_length
 FROM r GROUP BY hacker_id, challenge_id, g
 """
+
+
+def challenge_difficulty_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How hard each challenge is for a hacker of average strength, to find challenges with a wrong level."""
+    return challenge_hardness(*(read_table(spark, tables_dir, name) for name in ("submissions", "challenges", "difficulty")))

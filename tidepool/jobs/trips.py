@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +10,15 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.columns import utc_date
 from tidepool.operators import trips as ops
+from tidepool.operators.forecast import demand_forecast, forecast_errors, zone_hours
 from tidepool.operators.graphs import walk_shares
 from tidepool.operators.summaries import daily_summaries, range_summaries
 from tidepool.plans.earnings import fold_arrivals, read_restatements
 from tidepool.session import read_table, work_dir, written
+from tidepool.sources.catalog import replace_table
 
 REPORT_DATE = "2031-03-15"
+FORECAST_START = dt.datetime(2031, 3, 25, tzinfo=dt.timezone.utc)
 
 
 def _trips(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -256,3 +260,12 @@ def zone_flow_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How strongly each zone feeds the rest of the network: its share of a walk that follows random trips backwards."""
     backwards = _trips(spark, tables_dir).groupBy(F.col("DOLocationID").alias("a"), F.col("PULocationID").alias("b")).agg(F.count("*").alias("n"))
     return walk_shares(backwards).select(F.col("node").alias("zone"), F.col("share").alias("feed_share"))
+
+
+def zone_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected pickups per zone and hour of the coming week, stored as a table next to one with the forecast's errors."""
+    counts = written(zone_hours(_trips(spark, tables_dir)), "zone-hours")
+    table = f"zone_demand_{uuid.uuid4().hex[:8]}"
+    forecast = replace_table(demand_forecast(counts, FORECAST_START), table)
+    replace_table(forecast_errors(forecast, counts), f"{table}_errors")
+    return forecast

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import duck_for
 from tidepool.jobs import hackers, trips
+from tidepool.operators import ratings
 from tidepool.operators.forecast import demand_forecast, forecast_errors, zone_hours
 from tidepool.operators.ratings import solve_ratings
 from tidepool.session import read_table
@@ -56,6 +57,24 @@ def test_a_task_that_everybody_solved_and_one_that_nobody_did(spark):
     assert [part.count() for part in solve_ratings(nobody, "person", "task")] == [0, 0]
 
 
+def test_rounds_leave_the_pairs_where_they_are(spark, monkeypatch):
+    """Without small tables to broadcast, a round shuffles strengths and sums per task, but not the pairs."""
+    plans, write = {}, ratings.written
+
+    def noted(df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return write(df, name)
+
+    monkeypatch.setattr(ratings, "written", noted)
+    pairs = [(p, t, (p * t) % 2) for p in range(40) for t in range(p % 5 + 1)]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        solve_ratings(spark.createDataFrame(pairs, "person int, task int, solved int"), "person", "task")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert {name: plans[name].count("ENSURE_REQUIREMENTS") for name in ("strengths", "hardnesses")} == {"strengths": 1, "hardnesses": 2}
+
+
 def test_forecast_beats_last_week_and_sees_no_later_trips(spark, sf001):
     rows = read_table(spark, sf001, "trips")
     counts, start = zone_hours(rows), trips.FORECAST_START

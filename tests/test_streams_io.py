@@ -14,6 +14,8 @@ from tidepool.schemas import TRIP_SCHEMA
 from tidepool.sources import catalog
 from tidepool.sources.exports import avro_export, avro_typed, multi_format_export
 from tidepool.sources.files import avro_scan, binary_ingest, csv_typed_scan
+from tidepool.plans.trip_run import run_trip_analytics
+from tidepool.streaming import publish
 from tidepool.streaming import trips as streams
 from tidepool.streaming.markers import start_export_on_marker
 from tidepool.streaming.publish import published
@@ -180,6 +182,18 @@ def test_state_partitions_apply_to_new_query_only(spark):
     assert os.listdir(f"{root}/ck/state/0") and sorted(os.listdir(f"{root}/ck/state/0")) == ["0", "1", "2", "_metadata"]
 
 
+def test_trip_run_deals_pickup_windows_by_the_number_of_trips(spark, monkeypatch):
+    monkeypatch.setattr(publish, "STATE_PARTITION_ROWS", 2)
+    root, prefix = fresh_dir(), name("run")
+    lines = [trip_line(1, f"2031-03-01 10:{m:02}:00", 1, m, 1, 10.0, 12.0) for m in range(22)]
+    write_trips(f"{root}/in", "a.csv", lines)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    rows = dict(run_trip_analytics(spark, f"{root}/in", f"{root}/run", "2031-03-01", prefix=prefix).collect())
+    assert rows[f"{prefix}_copy_rows"] == 22 and rows[f"{prefix}_pickup_ranking"] == 42
+    assert len([f for f in os.listdir(f"{root}/run/ck_pickup/state/0") if f.isdigit()]) == 11
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
+
+
 def test_spread_only_splits_single_partition_inputs(spark):
     from tidepool.session import spread
 

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from tidepool.operators import trips as ops
 from tidepool.schemas import TRIP_SCHEMA
+from tidepool.session import settings
 from tidepool.sources.exports import parquet_export
 from tidepool.sources.files import csv_typed_scan
 from tidepool.sources.catalog import replace_table
 from tidepool.streaming import trips as streams
-from tidepool.streaming.publish import published
+from tidepool.streaming.publish import SMALL_SCANS, published, state_partitions_for
 
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
@@ -56,18 +57,19 @@ def run_trip_analytics(spark: SparkSession, csv_folder: str, work_folder: str, r
         list(pool.map(lambda item: replace_table(item[1], item[0]), reports.items()))
     stream = streams.stream_parquet(spark, f"{work_folder}/parquet")
     partitions = spark.sparkContext.defaultParallelism
-    queries = [
-        streams.start_vendor_fare_totals(stream, f"{prefix}_vendor_fare_totals", f"{work_folder}/ck_vendor", trigger,
-                                         state_partitions=partitions),
-        streams.start_payment_window_counts(stream, f"{prefix}_payment_windows", f"{work_folder}/payment_windows",
-                                            f"{work_folder}/ck_payment", trigger,
-                                            state_partitions=partitions),
-        streams.start_pickup_window_ranking(stream, f"{prefix}_pickup_totals", f"{prefix}_pickup_ranking",
-                                            f"{work_folder}/pickup_totals", f"{work_folder}/ck_pickup", trigger,
-                                            state_partitions=partitions),
-    ]
-    for q in queries:
-        q.awaitTermination()
+    with settings(spark, SMALL_SCANS):
+        queries = [
+            streams.start_vendor_fare_totals(stream, f"{prefix}_vendor_fare_totals", f"{work_folder}/ck_vendor", trigger,
+                                             state_partitions=partitions),
+            streams.start_payment_window_counts(stream, f"{prefix}_payment_windows", f"{work_folder}/payment_windows",
+                                                f"{work_folder}/ck_payment", trigger,
+                                                state_partitions=partitions),
+            streams.start_pickup_window_ranking(stream, f"{prefix}_pickup_totals", f"{prefix}_pickup_ranking",
+                                                f"{work_folder}/pickup_totals", f"{work_folder}/ck_pickup", trigger,
+                                                state_partitions=state_partitions_for(spark, n)),
+        ]
+        for q in queries:
+            q.awaitTermination()
     names = [f"{prefix}_copy_rows"] + list(reports) + [
         f"{prefix}_vendor_fare_totals", f"{prefix}_payment_windows", f"{prefix}_pickup_ranking"
     ]

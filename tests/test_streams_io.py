@@ -170,6 +170,17 @@ def test_binary_ingest_includes_empty_files(spark):
     assert rows["2.txt"]["sha256"] == hashlib.sha256(b"").hexdigest()
 
 
+def test_binary_ingest_packs_tiny_files(spark):
+    root = fresh_dir()
+    os.mkdir(f"{root}/files")
+    for i in range(1200):
+        with open(f"{root}/files/{i}.txt", "w") as fh:
+            fh.write(str(i))
+    landed = binary_ingest(spark, f"{root}/files", "*.txt", f"{root}/landed")
+    assert {r.file_name: bytes(r.content).decode() for r in landed.collect()} == {f"{i}.txt": str(i) for i in range(1200)}
+    assert len([f for f in os.listdir(f"{root}/landed") if f.endswith(".parquet")]) <= 2 * spark.sparkContext.defaultParallelism
+
+
 def test_state_partitions_apply_to_new_query_only(spark):
     root = fresh_dir()
     incoming, table = f"{root}/in", name("vendor_parts")

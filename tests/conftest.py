@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 TABLES = [
     "trips", "trip_arrivals", "customers", "cust_mstr_files", "master_child_files", "ecom_orders", "source_records", "hackers",
     "challenges", "submissions", "difficulty", "city", "country", "customer", "part", "lineitem", "orders",
-    "events", "documents", "nation", "region",
+    "events", "documents", "labels", "nation", "region",
 ]
 
 

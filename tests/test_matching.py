@@ -6,8 +6,9 @@ import random
 
 import pytest
 
+from tidepool.operators import matching
 from tidepool.operators.matching import duplicate_groups
-from tidepool.session import read_table
+from tidepool.session import read_table, written
 
 PEOPLE = "id long, FirstName string, LastName string, Email string, Phone string"
 
@@ -59,3 +60,29 @@ def test_given_customers(spark, odd):
     rows = people.unionByName(shorter).collect()
     found = {tuple(r) for r in duplicate_groups(spark.createDataFrame(rows, PEOPLE), ["id"], "id").collect()}
     assert found and found == plain_groups([tuple(r) for r in rows])
+
+
+def test_contacts_of_one_row_are_left_out_early(spark, monkeypatch):
+    """Made-up people with contacts of their own, except two: no stored step has more rows than there are people."""
+    stored = {}
+
+    def counted(df, name):
+        rows = written(df, name)
+        stored[name] = rows.count()
+        return rows
+
+    monkeypatch.setattr(matching, "written", counted)
+    rows = [(key, "Anna", "Example", f"{key}@x.test", f"555{key}") for key in range(50)] + [(50, "Ana", "Example", "7@x.test", None)]
+    found = duplicate_groups(spark.createDataFrame(rows, PEOPLE), ["id"], "id")
+    assert {tuple(r) for r in found.collect()} == {(7, 7, 2), (50, 7, 2)}
+    assert max(stored.values()) == len(rows)
+
+
+@pytest.mark.parametrize("few", [0, 3, 1000])
+def test_few_and_many_rows_with_one_contact_give_the_same_groups(spark, monkeypatch, few):
+    """Made-up people, some alike in every column, with two to six rows for each phone."""
+    monkeypatch.setattr(matching, "FEW_ROWS", few)
+    draw = random.Random(3)
+    rows = [(key, draw.choice(["Ann", "Anna", "Hannah", None]), draw.choice(["Li", "L", ""]), None, str(phone))
+            for key, phone in enumerate(phone for phone in range(40) for _ in range(2 + phone % 5))]
+    assert {tuple(r) for r in duplicate_groups(spark.createDataFrame(rows, PEOPLE), ["id"], "id").collect()} == plain_groups(rows)

customer_duplicate_groups: compare names only where rows share a contact

Symptom: The query shuffled about a hundred times the size of its table.
Evidence: Every name of every contact was spread into a join key per letter and shuffled twice, although most contacts belong to one row.
Fix: Contacts of one row are left out first, names of a contact with up to 20 rows are compared directly, and both sides of the name join share one shuffle.
Effect: at 1 GB of input CPU 1212 -> 505 s, shuffle 9.35 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 2.48 -> 0.71 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 369 -> 285 MB; at 6 GB of input CPU 5771 -> 1432 s, shuffle 56.16 -> 6.36 GB, spill 0.00 -> 0.00 GB, read 15.08 -> 4.39 GB, longest task 46 -> 12 s, peak JVM execution memory of a task 705 -> 436 MB; with hot keys, at 1 GB of input CPU 1181 -> 517 s, shuffle 9.62 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 2.54 -> 0.75 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 369 -> 285 MB.

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from tidepool.operators.graphs import connected_components
 from tidepool.session import written
 
+#: Up to so many rows with one contact, comparing all their names costs less than a join key for each letter of a name.
+FEW_ROWS = 20
+
 
 def without_one_letter(name: str):
     """``name`` itself and every text that is left when one of its characters goes, as an array."""
@@ -18,20 +21,27 @@ def without_one_letter(name: str):
 def same_people(people: DataFrame) -> DataFrame:
     """Links ``(a, b)`` between rows of ``people(node, email, phone, name)`` that share a contact and nearly a name.
 
-    Names may differ by one inserted, deleted or replaced character. Two such
-    names have a text in common once each may lose a character, so those texts
-    serve as join keys and only candidates are compared letter by letter. Rows
-    with the same contact and name are linked to one of them, so a contact that
-    very many rows share costs one link per row and not one per pair.
+    Names may differ by one inserted, deleted or replaced character. A contact
+    that only one row has links nothing and is left out first. All names of a
+    contact with few rows are compared. Where many rows share one, only
+    candidates are: two such names have a text in common once each may lose a
+    character, so those texts serve as join keys. Rows with the same contact and
+    name are linked to one of them, so a contact that very many rows share costs
+    one link per row and not one per pair.
     """
     contact = F.explode(F.array(F.concat(F.lit("@"), "email"), F.concat(F.lit("+"), "phone")))
     reached = people.where("name IS NOT NULL").select("node", "name", contact.alias("contact")).where("length(contact) > 1")
-    firsts = reached.groupBy("contact", "name").agg(F.min("node").alias("first"))
-    same = reached.join(firsts, ["contact", "name"]).select(F.col("node").alias("a"), F.col("first").alias("b"))
-    keyed = written(firsts.select("contact", "name", "first", F.explode(without_one_letter("name")).alias("key")), "name-keys")
-    other = keyed.select("contact", "key", F.col("name").alias("other"), F.col("first").alias("b"))
-    near = keyed.join(other, ["contact", "key"]).where("name < other").where(F.levenshtein("name", "other", 1) >= 0)
-    return same.unionByName(near.select(F.col("first").alias("a"), "b")).where("a <> b").distinct()
+    uses = written(reached.groupBy("contact").agg(F.count("*").alias("uses")).where("uses > 1"), "contact-uses")
+    shared = written(reached.join(uses, "contact"), "shared-contacts")
+    firsts = shared.groupBy("contact", "uses", "name").agg(F.min("node").alias("first"))
+    same = shared.join(firsts, ["contact", "uses", "name"]).select(F.col("node").alias("a"), F.col("first").alias("b"))
+    keys = F.when(F.col("uses") <= FEW_ROWS, F.array(F.lit(""))).otherwise(without_one_letter("name"))
+    keyed = firsts.select("contact", "uses", "name", "first", F.explode(keys).alias("key"))
+    # Both sides keep the same columns under the same names, so Spark shuffles them once.
+    x, y = keyed.alias("x"), keyed.alias("y")
+    pairs = x.join(y, F.expr("x.contact = y.contact AND x.uses = y.uses AND x.key = y.key AND x.name < y.name"))
+    near = pairs.where("levenshtein(x.name, y.name, 1) >= 0").select(F.col("x.first").alias("a"), F.col("y.first").alias("b"))
+    return same.unionByName(near).where("a <> b").distinct()
 
 
 def duplicate_groups(people: DataFrame, ids: list[str], group_by: str) -> DataFrame:

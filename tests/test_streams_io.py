@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import functions as F
 
 from tidepool.schemas import TRIP_SCHEMA
-from tidepool.sources import catalog
+from tidepool.sources import catalog, files
 from tidepool.sources.exports import avro_export, avro_typed, multi_format_export
 from tidepool.sources.files import avro_scan, binary_ingest, csv_typed_scan
 from tidepool.plans.trip_run import run_trip_analytics
@@ -170,6 +170,21 @@ def test_binary_ingest_includes_empty_files(spark):
     assert rows["2.txt"]["sha256"] == hashlib.sha256(b"").hexdigest()
 
 
+def test_binary_ingest_compares_names_only_if_a_file_is_missing(spark, monkeypatch):
+    root, compared = fresh_dir(), []
+    monkeypatch.setattr(files, "indexed_files", lambda scan, f=files.indexed_files: compared.append(1) or f(scan))
+    assert binary_ingest(spark, f"{root}/files", "*.txt", f"{root}/landed").count() == 0
+    os.mkdir(f"{root}/files")
+    for i in range(20):
+        with open(f"{root}/files/{i} +%41.txt", "w") as fh:
+            fh.write("same text")
+    assert binary_ingest(spark, f"{root}/files", "*.txt", f"{root}/landed").count() == 20 and not compared
+    open(f"{root}/files/empty +%41.txt", "w").close()
+    landed = binary_ingest(spark, f"{root}/files", "*.txt", f"{root}/landed")
+    assert landed.count() == 21 and compared
+    assert [r.file_name for r in landed.where("length = 0").collect()] == ["empty +%41.txt"]
+
+
 def test_binary_ingest_packs_tiny_files(spark):
     root = fresh_dir()
     os.mkdir(f"{root}/files")
